@@ -12,13 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BUCKET_BITS = 12
-QUANTILE_BUCKETS = 4096
-QUANTILE_REL_ERROR = 1e-4
 
 
 def _ordered(cols: Sequence[str], descending: bool) -> list[Column]:
@@ -72,20 +69,19 @@ def random_rank(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str
     return ranked.withColumnRenamed("_cum_one", rank_col).drop(h, b, "_one")
 
 
-def quantile_splits(df: DataFrame, col: str, buckets: int = QUANTILE_BUCKETS,
-                    rel_error: float = QUANTILE_REL_ERROR) -> list[float]:
-    """Strictly increasing bucket edges from approximate quantiles, padded with infinities."""
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.approxQuantile(col, probs, rel_error)
-    inner = sorted({float(e) for e in edges if e == e})
-    return [float("-inf"), *inner, float("inf")]
+def value_bucket(c: str | Column, bits: int = 12) -> Column:
+    """A bucket index that is monotone in the value of a double column, with no pre-pass.
 
-
-def quantile_bucket(df: DataFrame, col: str, bucket_col: str, buckets: int = QUANTILE_BUCKETS,
-                    rel_error: float = QUANTILE_REL_ERROR) -> DataFrame:
-    """Add an ordered bucket index of ``col`` with roughly equal row counts per bucket."""
-    splits = quantile_splits(df, col, buckets, rel_error)
-    if len(splits) < 3:
-        splits = [float("-inf"), 0.0, float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol=col, outputCol=bucket_col, handleInvalid="keep")
-    return bucketizer.transform(df)
+    A value 2^e (1 + m) falls in bucket (e, first ``bits`` of m), signed, so
+    values spread over buckets on a log scale: scores piled up near 0 still
+    land in many buckets. The exponent is corrected against exact powers of
+    two, so the order is exact. NaN and NULL give NULL.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    a = F.abs(x)
+    e0 = F.floor(F.log2(a))
+    e = F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1).when(F.pow(F.lit(2.0), e0 + 1) <= a, e0 + 1).otherwise(e0)
+    mant = a / F.pow(F.lit(2.0), e) - 1.0
+    key = (e + 1100) * (1 << bits) + F.floor(mant * (1 << bits)) + 1
+    return (F.when(F.isnan(x), F.lit(None)).when(x == 0, F.lit(0))
+            .when(x > 0, key).otherwise(-key).cast("long"))

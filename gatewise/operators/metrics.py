@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewise.functions.columns import ratio
-from gatewise.functions.ordering import quantile_bucket, running_totals
+from gatewise.functions.ordering import running_totals, value_bucket
 
 SWEEP_STEPS = 100  # thresholds k / 100 for k = 1 .. 99
 APPROX_AUC_BINS = 1 << 20
@@ -142,12 +142,14 @@ def classification_report(df: DataFrame, by: Sequence[str], y: str = "y", pred:
     per_class = stats.select(*by, F.col("cls").cast("string").alias("row"), "precision", "recall", "f1",
                              F.col("support").cast("long").alias("support"))
     avg = averaged_from_stats(stats, by)
+    def row(name: str, p: F.Column, r: F.Column, f: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("row"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"))
     summary = avg.select(*by, F.inline(F.array(
-        F.struct(F.lit("accuracy").alias("row"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"), F.col("accuracy").alias("f1")),
-        F.struct(F.lit("macro avg"), F.col("precision_macro"), F.col("recall_macro"), F.col("f1_macro")),
-        F.struct(F.lit("weighted avg"), F.col("precision_weighted"), F.col("recall_weighted"),
-                 F.col("f1_weighted")))), F.col("n").cast("long").alias("support"))
+        row("accuracy", F.lit(None), F.lit(None), F.col("accuracy")),
+        row("macro avg", F.col("precision_macro"), F.col("recall_macro"), F.col("f1_macro")),
+        row("weighted avg", F.col("precision_weighted"), F.col("recall_weighted"), F.col("f1_weighted")))),
+        F.col("n").cast("long").alias("support"))
     return per_class.unionByName(summary)
 
 
@@ -157,14 +159,14 @@ def classification_report(df: DataFrame, by: Sequence[str], y: str = "y", pred:
 
 def score_counts(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
     """(by..., score, pos, neg): labels 1 and 0 per distinct score; NULL scores are left out."""
-    return (df.filter(F.col(score).isNotNull())
+    return (df.filter(F.col(score).isNotNull() & ~F.isnan(score))
             .groupBy(*by, F.col(score).alias("score"))
             .agg(F.count_if(F.col(y) == 1).alias("pos"), F.count_if(F.col(y) == 0).alias("neg")))
 
 
 def _descending_totals(counts: DataFrame, by: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Running positive and negative counts over scores from high to low (inclusive)."""
-    bucketed = quantile_bucket(counts, "score", "_sb")
+    bucketed = counts.withColumn("_sb", value_bucket("score"))
     return running_totals(bucketed, by, "_sb", ["score"], ["pos", "neg", *extra], descending=True)
 
 
@@ -179,8 +181,7 @@ def roc_auc(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score"
     (by..., n_pos, n_neg, roc_auc), roc_auc NULL unless both labels occur.
     """
     by = list(by)
-    counts = score_counts(df, by, y, score).persist()
-    ranked = _descending_totals(counts, by)
+    ranked = _descending_totals(score_counts(df, by, y, score), by)
     # Negatives scoring strictly below s are N - cum_neg(s), so
     # AUC = 1 - (sum pos * cum_neg - sum pos * neg / 2) / (P N).
     sums = ranked.groupBy(*by).agg(
@@ -215,8 +216,7 @@ def average_precision(df: DataFrame, by: Sequence[str], y: str = "y", score: str
     """Step-wise area under the precision-recall curve: sum over distinct scores of
     (positives at s / P) * precision at s. NULL unless both labels occur."""
     by = list(by)
-    counts = score_counts(df, by, y, score).persist()
-    ranked = _descending_totals(counts, by)
+    ranked = _descending_totals(score_counts(df, by, y, score), by)
     sums = ranked.groupBy(*by).agg(
         F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
         F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_s"))

@@ -13,11 +13,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql(name: str) -> str:
+    """The full statement for ``name``, shared expressions resolved recursively."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- with:"):
-        prefix = (SQL_DIR / f"{first.split(':', 1)[1].strip()}.sql").read_text()
-        body = prefix + "\n" + body
+        body = reference_sql(first.split(":", 1)[1].strip()) + "\n" + body
     return body
 
 

@@ -50,7 +50,7 @@ def data_lines(uploads: DataFrame) -> DataFrame:
 
 def _cell(name: str) -> Column:
     idx = F.array_position(F.col("header"), name)
-    return F.when(idx > 0, F.element_at(F.col("cells"), idx.cast("int")))
+    return F.when(idx > 0, F.try_element_at(F.col("cells"), idx.cast("int")))
 
 
 def _valid(name: str, cell: Column) -> Column:
@@ -73,20 +73,37 @@ def _value(name: str, cell: Column) -> Column:
     return F.when(present, cell.cast("double"))
 
 
-def parse_lines(lines: DataFrame, header_table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined lines with a reason) for data lines joined to their headers."""
-    joined = lines.join(header_table, "upload_id", "left").withColumn("cells", cells_of(F.col("line")))
-    checks = [F.when(~_valid(c, _cell(c)), F.lit(f"bad_value:{c}")) for c in KNOWN_COLUMNS]
+def tag_lines(joined: DataFrame) -> DataFrame:
+    """Data lines joined to their ``header``, with a ``reason`` (NULL for good lines) and typed values.
+
+    The cell of each known column is picked out in its own projection, which
+    keeps every generated method small.
+    """
+    picked = joined.select("upload_id", "line_no", "line", "header", cells_of(F.col("line")).alias("cells")) \
+        .select("upload_id", "line_no", "line", "header", "cells",
+                *[_cell(c).alias(f"_cell_{c}") for c in KNOWN_COLUMNS])
+    checks = [F.when(~_valid(c, F.col(f"_cell_{c}")), F.lit(f"bad_value:{c}")) for c in KNOWN_COLUMNS]
     reason = (F.when(F.col("header").isNull(), F.lit("no_header"))
               .when(F.size("cells") != F.size("header"), F.lit("cell_count"))
               .otherwise(F.coalesce(*checks)))
-    tagged = joined.withColumn("reason", reason)
-    good = tagged.filter(F.col("reason").isNull()).select(
-        "upload_id", "line_no", *[_value(c, _cell(c)).alias(c) for c in KNOWN_COLUMNS])
+    tagged = picked.withColumn("reason", reason)
+    return tagged.select("upload_id", "line_no", "line", "reason",
+                         *[F.when(F.col("reason").isNull(), _value(c, F.col(f"_cell_{c}"))).alias(c)
+                           for c in KNOWN_COLUMNS])
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed rows, quarantined lines with a reason)."""
+    good = tagged.filter(F.col("reason").isNull()).select("upload_id", "line_no", *KNOWN_COLUMNS)
     bad = tagged.filter(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason", "line")
     return good, bad
 
 
+def parse_lines(lines: DataFrame, header_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed rows, quarantined lines with a reason) for data lines joined to their headers."""
+    return split_tagged(tag_lines(lines.join(header_table, "upload_id", "left")))
+
+
 def load_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed transaction rows of every good line, and the quarantine."""
     return parse_lines(data_lines(uploads), headers(uploads))

@@ -175,53 +175,72 @@ def _class_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
                                    F.count(F.lit(1)).alias("D"))
 
 
-def roc_auc(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
-    """Exact ROC-AUC: share of (positive, negative) pairs ranked correctly, ties counting half.
-
-    (by..., n_pos, n_neg, roc_auc), roc_auc NULL unless both labels occur.
+def ranking_summary(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
+    """(by..., n_pos, n_neg, roc_auc, average_precision) from one ranking of distinct scores.
+
+    With cum_pos and cum_neg counting labels scoring at least s:
+    AUC = 1 - (sum pos * cum_neg - sum pos * neg / 2) / (P N), since the
+    negatives strictly below s are N - cum_neg(s); AP = sum over s of
+    (pos(s) / P) * cum_pos / (cum_pos + cum_neg). Both are NULL unless both
+    labels occur.
     """
     by = list(by)
     ranked = _descending_totals(score_counts(df, by, y, score), by)
-    # Negatives scoring strictly below s are N - cum_neg(s), so
-    # AUC = 1 - (sum pos * cum_neg - sum pos * neg / 2) / (P N).
     sums = ranked.groupBy(*by).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * F.col("cum_neg")).alias("_s1"),
-        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_s2"))
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_s2"),
+        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_s3"))
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     pairs = F.col("n_pos").cast("double") * F.col("n_neg")
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 1.0 - (F.col("_s1") - 0.5 * F.col("_s2")) / pairs)
-    return sums.select(*by, F.col("n_pos").cast("long").alias("n_pos"),
-                       F.col("n_neg").cast("long").alias("n_neg"), auc.alias("roc_auc"))
+    return sums.select(*by, F.col("n_pos").cast("long").alias("n_pos"), F.col("n_neg").cast("long").alias("n_neg"),
+                       F.when(both, 1.0 - (F.col("_s1") - 0.5 * F.col("_s2")) / pairs).alias("roc_auc"),
+                       F.when(both, F.col("_s3") / F.col("n_pos")).alias("average_precision"))
 
 
-def positive_column(df: DataFrame, by: Sequence[str], y: str = "y", scores: Sequence[str] = ("p0", "p1")) -> DataFrame:
-    """AUC of each probability column and the detected positive column.
+def roc_auc(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
+    """Exact ROC-AUC: share of (positive, negative) pairs ranked correctly, ties counting half.
+
+    (by..., n_pos, n_neg, roc_auc), roc_auc NULL unless both labels occur.
+    """
+    return ranking_summary(df, by, y, score).drop("average_precision")
+
+
+def probability_columns(df: DataFrame, by: Sequence[str], y: str = "y", scores: Sequence[str] = ("p0", "p1")) -> DataFrame:
+    """Long form (by..., y, _col, score) with one row per probability column."""
+    return df.select(*by, y, F.inline(F.array(*[F.struct(F.lit(i).alias("_col"), F.col(c).alias("score"))
+                                                for i, c in enumerate(scores)])))
+
+
+def pick_positive(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From per-column rankings: auc_col0, auc_col1, pos_index and the AP of the chosen column.
 
     Column 0 is chosen only when its AUC is defined and strictly higher than
     column 1's (or column 1's is undefined); otherwise column 1.
     """
-    by = list(by)
-    long = df.select(*by, y, F.inline(F.array(*[F.struct(F.lit(i).alias("_col"), F.col(c).alias("score"))
-                                                for i, c in enumerate(scores)])))
-    aucs = roc_auc(long, [*by, "_col"], y, "score")
-    wide = aucs.groupBy(*by).agg(F.max(F.when(F.col("_col") == 0, F.col("roc_auc"))).alias("auc_col0"),
-                                 F.max(F.when(F.col("_col") == 1, F.col("roc_auc"))).alias("auc_col1"))
+    wide = summary.groupBy(*by).agg(
+        F.max(F.when(F.col("_col") == 0, F.col("roc_auc"))).alias("auc_col0"),
+        F.max(F.when(F.col("_col") == 1, F.col("roc_auc"))).alias("auc_col1"),
+        F.max(F.when(F.col("_col") == 0, F.col("average_precision"))).alias("_ap0"),
+        F.max(F.when(F.col("_col") == 1, F.col("average_precision"))).alias("_ap1"))
     pos = F.when(F.col("auc_col0").isNotNull()
                  & (F.col("auc_col1").isNull() | (F.col("auc_col0") > F.col("auc_col1"))), 0).otherwise(1)
-    return wide.withColumn("pos_index", pos.cast("int"))
+    return wide.withColumn("pos_index", pos.cast("int")).withColumn(
+        "average_precision", F.when(F.col("pos_index") == 0, F.col("_ap0")).otherwise(F.col("_ap1"))) \
+        .drop("_ap0", "_ap1")
+
+
+def positive_column(df: DataFrame, by: Sequence[str], y: str = "y", scores: Sequence[str] = ("p0", "p1")) -> DataFrame:
+    """AUC of each probability column and the detected positive column."""
+    by = list(by)
+    summary = ranking_summary(probability_columns(df, by, y, scores), [*by, "_col"], y, "score")
+    return pick_positive(summary, by).select(*by, "auc_col0", "auc_col1", "pos_index")
 
 
 def average_precision(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
     """Step-wise area under the precision-recall curve: sum over distinct scores of
     (positives at s / P) * precision at s. NULL unless both labels occur."""
-    by = list(by)
-    ranked = _descending_totals(score_counts(df, by, y, score), by)
-    sums = ranked.groupBy(*by).agg(
-        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
-        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_s"))
-    ap = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_s") / F.col("_P"))
-    return sums.select(*by, ap.alias("average_precision"))
+    return ranking_summary(df, by, y, score).select(*by, "average_precision")
 
 
 def _with_next_counts(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

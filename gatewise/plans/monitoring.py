@@ -90,26 +90,28 @@ def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluation_record(scored: DataFrame, by: list[str]) -> DataFrame:
     """The evaluation record of each group: argmax metrics, detected positive
-    column, AUC and AP of that column and the best sweep threshold."""
+    column, AUC and AP of that column and the best sweep threshold.
+
+    Both probability columns are ranked in one pass and swept in one pass;
+    the detected column's results are then picked per group.
+    """
     scored = scored.persist()
-    stats = M.class_stats(M.confusion_counts(scored, by), by)
-    avg = M.averaged_from_stats(stats, by)
-    cols = M.positive_column(scored, by)
-    with_pos = scored.join(cols.select(*by, "pos_index"), by, "inner") \
-        .withColumn("prob_pos", F.when(F.col("pos_index") == 0, F.col("p0")).otherwise(F.col("p1")))
-    ap = M.average_precision(with_pos, by, score="prob_pos")
-    best = _rename_best(M.best_threshold(M.threshold_sweep(with_pos, by, score="prob_pos"), by), by)
+    avg = M.averaged_from_stats(M.class_stats(M.confusion_counts(scored, by), by), by)
+    long = M.probability_columns(scored, by).persist()
+    picked = M.pick_positive(M.ranking_summary(long, [*by, "_col"], "y", "score"), by).persist()
+    sweep = M.threshold_sweep(long, [*by, "_col"], score="score") \
+        .join(picked.select(*by, F.col("pos_index").alias("_col")), [*by, "_col"], "inner")
+    best = _rename_best(M.best_threshold(sweep, by), by)
     roc = F.when(F.col("pos_index") == 0, F.col("auc_col0")).otherwise(F.col("auc_col1"))
-    out = (avg.join(cols, by, "left").join(ap, by, "left").join(best, by, "left")
-           .select(*by, F.col("n").cast("long").alias("n"), "support_pos", "support_neg", "auc_col0", "auc_col1",
-                   "pos_index", "accuracy", "precision_weighted", "recall_weighted", "f1_weighted",
-                   "precision_macro", "recall_macro", "f1_macro", roc.alias("roc_auc"), "average_precision",
-                   F.col("threshold").alias("best_threshold"),
-                   F.col("f1_weighted_b").alias("f1_weighted_at_best_threshold"),
-                   F.col("precision_b").alias("precision_at_best_threshold"),
-                   F.col("recall_b").alias("recall_at_best_threshold"),
-                   F.col("accuracy_b").alias("accuracy_at_best_threshold")))
-    return out
+    return (avg.join(picked, by, "left").join(best, by, "left")
+            .select(*by, F.col("n").cast("long").alias("n"), "support_pos", "support_neg", "auc_col0", "auc_col1",
+                    "pos_index", "accuracy", "precision_weighted", "recall_weighted", "f1_weighted",
+                    "precision_macro", "recall_macro", "f1_macro", roc.alias("roc_auc"), "average_precision",
+                    F.col("threshold").alias("best_threshold"),
+                    F.col("f1_weighted_b").alias("f1_weighted_at_best_threshold"),
+                    F.col("precision_b").alias("precision_at_best_threshold"),
+                    F.col("recall_b").alias("recall_at_best_threshold"),
+                    F.col("accuracy_b").alias("accuracy_at_best_threshold")))
 
 
 def _rename_best(best: DataFrame, by: list[str]) -> DataFrame:
@@ -147,9 +149,8 @@ def metrics_by_merchant(spark: SparkSession, base_dir: str, model_id: str = MAIN
     by = ["merchant_id"]
     base = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 1).alias("n_fraud"),
                                    (F.count_if(F.col("y") == F.col("pred")) / F.count(F.lit(1))).alias("accuracy"))
-    auc = M.roc_auc(scored, by, score="p1").select(*by, "roc_auc")
-    ap = M.average_precision(scored, by, score="p1")
-    return base.join(auc, by, "left").join(ap, by, "left")
+    ranks = M.ranking_summary(scored, by, score="p1").select(*by, "roc_auc", "average_precision")
+    return base.join(ranks, by, "left")
 
 
 def daily_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

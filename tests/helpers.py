@@ -35,7 +35,7 @@ def close(a, b) -> bool:
 
 
 def _key(row):
-    return tuple((x is None, "" if isinstance(x, float) else str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def same_rows(got, want) -> bool:

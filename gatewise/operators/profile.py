@@ -185,22 +185,23 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def summarize_counts(counts: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """(column, count, n_unique, mean, std, min, max, q<i>...) from a value-count table.
 
-    The standard deviation sums squared deviations from the mean over the
-    distinct values (a second, centred pass), which stays accurate for large
-    identifiers where the one-pass formula loses digits.
+    Mean and variance are summed over values shifted by the column minimum,
+    so large identifiers keep their digits and the squares do not cancel.
     """
     counts = counts.persist()
     first = counts.groupBy("column").agg(
         F.sum("c").alias("count"), F.count(F.lit(1)).alias("n_unique"),
-        # Exact decimal sum: the mean of large identifiers keeps all its digits.
-        (F.sum(F.col("value").cast("decimal(38,10)") * F.col("c")) / F.sum("c")).cast("double").alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    spread = counts.join(first.select("column", "mean"), "column").groupBy("column").agg(
-        F.sum(F.col("c") * (F.col("value") - F.col("mean")) ** 2).alias("_ss"))
-    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+    shifted = F.col("value") - F.col("min")
+    moments = counts.join(first.select("column", "min"), "column").groupBy("column").agg(
+        F.sum(F.col("c") * shifted).alias("_s1"), F.sum(F.col("c") * shifted * shifted).alias("_s2"))
+    n = F.col("count").cast("double")
+    mean = F.col("min") + F.col("_s1") / n
+    var = F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), F.lit(0.0))
+    std = F.when(F.col("count") >= 2, F.sqrt(var))
     quantiles = exact_quantiles(counts, probs).drop("n")
-    return first.join(spread, "column").join(quantiles, "column").select(
-        "column", "count", "n_unique", "mean", std.alias("std"), "min", "max",
+    return first.join(moments, "column").join(quantiles, "column").select(
+        "column", "count", "n_unique", mean.alias("mean"), std.alias("std"), "min", "max",
         *[f"q{i}" for i in range(len(probs))])
 
 

@@ -11,6 +11,7 @@ from gatewise.operators import network as N
 from gatewise.operators import prepare as R
 from gatewise.plans.monitoring import evaluation_record
 from gatewise.sources.bundles import load_bundles
+from gatewise.sources.runs import write_outputs
 from gatewise.sources.tables import current_transactions, labelled_transactions, read_table
 
 SAMPLE_MODEL = "gru_ln_h16_l2"
@@ -107,3 +108,36 @@ def class_weighted_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced class-weighted cross-entropy of every saved model on labelled current transactions."""
     scored = _scored_labelled(spark, base_dir)
     return N.cross_entropy(scored, ["model_id"], y=LABEL)
+
+
+def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
+    """Score labelled current transactions once and write every evaluation table of the run.
+
+    Tables: evaluation record, threshold sweep, predictions, confusion matrix,
+    classification report, ROC and PR curves, each per model on the detected
+    positive column.
+    """
+    scored = _scored_labelled(spark, base_dir).filter(F.col("prob1").isNotNull()).select(
+        "model_id", F.col("id").alias("txn_id"), F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"),
+        F.col("prob0").alias("p0"), F.col("prob1").alias("p1"))
+    scored = scored.checkpoint()
+    by = ["model_id"]
+    record = evaluation_record(scored, by)
+    pos = M.positive_column(scored, by).select(*by, "pos_index")
+    with_pos = scored.join(pos, by).withColumn(
+        "prob_pos", F.when(F.col("pos_index") == 0, F.col("p0")).otherwise(F.col("p1")))
+    sweep = M.threshold_sweep(with_pos, by, score="prob_pos")
+    best = M.best_threshold(sweep, by).select(*by, F.col("threshold").alias("_t"))
+    predictions = with_pos.join(best, by, "left").select(
+        "model_id", "txn_id", F.col("y").alias("y_true"), F.col("pred").alias("y_pred"), "prob_pos",
+        F.when(F.col("_t").isNotNull(), (F.col("prob_pos") >= F.col("_t")).cast("int")).alias("y_pred_at_best"))
+    return write_outputs({
+        "evaluation": record, "threshold_sweep": sweep, "predictions": predictions,
+        "confusion_matrix": M.confusion_matrix(scored, by), "classification_report": M.classification_report(scored, by),
+        "roc_curve": M.roc_curve(with_pos, by, score="prob_pos"), "pr_curve": M.pr_curve(with_pos, by, score="prob_pos"),
+    }, out_dir, run_id)
+
+
+def write_scored(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the batch-scored table, partitioned by model."""
+    score_transactions(spark, base_dir).write.mode("overwrite").partitionBy("model_id").parquet(out_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewise.operators import trials as T
+from gatewise.sources.runs import append_records, read_records
 from gatewise.sources.tables import read_table
 
 
@@ -45,3 +46,15 @@ def reconcile_trials_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def early_stopping_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Early-stopping replay over logged epoch histories."""
     return T.early_stopping_trace(read_table(spark, base_dir, "epoch_history"))
+
+
+def record_trials(spark: SparkSession, base_dir: str, run_table: str) -> DataFrame:
+    """Append the consolidated trial records to a run table partitioned by study and read all runs back."""
+    append_records(consolidate_trial_records(spark, base_dir), run_table, ["study_name"])
+    return read_records(spark, run_table, ["study_name", "trial_number"])
+
+
+def record_studies(spark: SparkSession, base_dir: str, run_table: str) -> DataFrame:
+    """Append one study record (best parameters and value) per study and read them back."""
+    append_records(study_summary(spark, base_dir), run_table, ["study_name"])
+    return read_records(spark, run_table, ["study_name"])

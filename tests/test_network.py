@@ -111,7 +111,7 @@ def test_training_loss_falls():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(256, 4))
     y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(int)
-    p = TR.TrainParams(hidden_size=8, num_layers=1, learning_rate=0.01)
+    p = TR.TrainParams(hidden_size=16, num_layers=2, learning_rate=0.01)
     w, state = TR.init_weights(4, p), {}
     cw = np.array([1.0, 1.0])
     first, _ = TR.loss_and_grads(w, x, y, cw, 0.0, None)

@@ -86,3 +86,19 @@ def test_prepared_table_reports_reconcile(spark, small_dir, tmp_path):
     total = rows[("total", None)]
     assert sum(rows[(s, None)] for s in ("train", "val", "test")) == total
     assert {p.name for p in (tmp_path / "splits").iterdir() if p.is_dir()} == {"split=train", "split=val", "split=test"}
+
+
+def test_run_tables_append_and_read_back(spark, small_dir, tmp_path):
+    from gatewise.plans import tuning
+    table = str(tmp_path / "trials")
+    first = tuning.record_trials(spark, small_dir, table).count()
+    again = tuning.record_trials(spark, small_dir, table).count()
+    assert first == again == tuning.consolidate_trial_records(spark, small_dir).count()
+
+
+def test_evaluation_tables_are_written(spark, small_dir, tmp_path):
+    from gatewise.plans import models
+    written = models.evaluate_and_write(spark, small_dir, str(tmp_path), "r1")
+    assert set(written) == {"evaluation", "threshold_sweep", "predictions", "confusion_matrix",
+                            "classification_report", "roc_curve", "pr_curve"}
+    assert spark.read.parquet(written["evaluation"]).count() == 3

@@ -7,7 +7,9 @@ from gatewise.plans.reference_sql import all_reference_sql
 from helpers import duck, run_sql, same_rows
 
 MODULES = [monitoring, profiling, preparation, analysis, tuning, models, uploads]
-SQL = all_reference_sql()
+# Streaming jobs re-deliver their input first; they are compared in the
+# end-to-end suite that drives them.
+SQL = {k: v for k, v in all_reference_sql().items() if not k.startswith("stream_")}
 
 
 def job(name):

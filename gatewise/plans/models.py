@@ -44,10 +44,10 @@ def save_checked_bundles(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     report = check_model_bundle(spark, base_dir).persist()
     ok = report.filter("width_ok AND shapes_ok").select("model_id")
     read_table(spark, base_dir, "model_bundles").join(ok, "model_id", "left_semi") \
-        .write.mode("overwrite").parquet(f"{out_dir}/model_bundles.parquet")
+        .write.mode("errorifexists").parquet(f"{out_dir}/model_bundles.parquet")
     read_table(spark, base_dir, "model_weights").join(ok, "model_id", "left_semi") \
-        .write.mode("overwrite").parquet(f"{out_dir}/model_weights.parquet")
-    report.write.mode("overwrite").parquet(f"{out_dir}/bundle_report.parquet")
+        .write.mode("errorifexists").parquet(f"{out_dir}/model_weights.parquet")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/bundle_report.parquet")
     return report
 
 
@@ -140,4 +140,4 @@ def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id:
 
 def write_scored(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the batch-scored table, partitioned by model."""
-    score_transactions(spark, base_dir).write.mode("overwrite").partitionBy("model_id").parquet(out_dir)
+    score_transactions(spark, base_dir).write.mode("errorifexists").partitionBy("model_id").parquet(out_dir)

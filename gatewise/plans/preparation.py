@@ -115,10 +115,10 @@ def write_prepared(spark: SparkSession, txns: DataFrame, out_dir: str) -> DataFr
     """
     table, scaler = prepared_table(txns)
     table = table.persist()
-    table.write.mode("overwrite").parquet(f"{out_dir}/processed")
-    table.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
+    table.write.mode("errorifexists").parquet(f"{out_dir}/processed")
+    table.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/splits")
     spark.createDataFrame(scaler, "feature string, min double, max double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/scaler")
+        .write.mode("errorifexists").parquet(f"{out_dir}/scaler")
     report = R.split_summary(spark.read.parquet(f"{out_dir}/processed"), LABEL)
     return report
 

@@ -65,31 +65,46 @@ def _valid(name: str, cell: Column) -> Column:
 
 
 def _value(name: str, cell: Column) -> Column:
+    """Typed value of a cell; NULL for missing tokens (bad lines are dropped by their reason)."""
     present = cell.isNotNull() & ~cell.isin(NULL_TOKENS)
     if name == "id":
-        return F.when(present, cell.cast("long"))
+        return F.when(present, cell.try_cast("long"))
     if name == "Class":
-        return F.when(present, cell.cast("double").cast("int"))
-    return F.when(present, cell.cast("double"))
+        return F.when(present, cell.try_cast("double").cast("int"))
+    return F.when(present, cell.try_cast("double"))
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _bad_cells() -> Column:
+    """Known-column cells (first occurrence of each name) that fail their pattern, as (header, cells) pairs."""
+    known = ", ".join(_sql_text(c) for c in KNOWN_COLUMNS)
+    nulls = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+    # Literal patterns are compiled once; a computed pattern would be compiled per cell.
+    ok = (f"(p.header = 'Class' AND p.cells RLIKE {_sql_text(LABEL_PATTERN)}) "
+          f"OR (p.header = 'id' AND p.cells RLIKE {_sql_text(INTEGER_PATTERN)}) "
+          f"OR (p.header NOT IN ('Class', 'id') AND p.cells RLIKE {_sql_text(NUMBER_PATTERN)})")
+    return F.expr(
+        f"filter(arrays_zip(header, cells), (p, i) -> array_contains(array({known}), p.header) "
+        f"AND array_position(header, p.header) = i + 1 "
+        f"AND NOT (p.cells IN ({nulls}) OR {ok}))")
 
 
 def tag_lines(joined: DataFrame) -> DataFrame:
     """Data lines joined to their ``header``, with a ``reason`` (NULL for good lines) and typed values.
 
-    The cell of each known column is picked out in its own projection, which
-    keeps every generated method small.
+    All cells are validated by one higher-order expression over (name, cell)
+    pairs, so the generated code stays small however many columns a file has.
     """
-    picked = joined.select("upload_id", "line_no", "line", "header", cells_of(F.col("line")).alias("cells")) \
-        .select("upload_id", "line_no", "line", "header", "cells",
-                *[_cell(c).alias(f"_cell_{c}") for c in KNOWN_COLUMNS])
-    checks = [F.when(~_valid(c, F.col(f"_cell_{c}")), F.lit(f"bad_value:{c}")) for c in KNOWN_COLUMNS]
+    picked = joined.select("upload_id", "line_no", "line", "header", cells_of(F.col("line")).alias("cells"))
+    bad = _bad_cells()
     reason = (F.when(F.col("header").isNull(), F.lit("no_header"))
               .when(F.size("cells") != F.size("header"), F.lit("cell_count"))
-              .otherwise(F.coalesce(*checks)))
-    tagged = picked.withColumn("reason", reason)
-    return tagged.select("upload_id", "line_no", "line", "reason",
-                         *[F.when(F.col("reason").isNull(), _value(c, F.col(f"_cell_{c}"))).alias(c)
-                           for c in KNOWN_COLUMNS])
+              .when(F.size(bad) > 0, F.concat(F.lit("bad_value:"), bad[0]["header"])))
+    return picked.select("upload_id", "line_no", "line", reason.alias("reason"),
+                         *[_value(c, _cell(c)).alias(c) for c in KNOWN_COLUMNS])
 
 
 def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:

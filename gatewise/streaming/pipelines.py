@@ -1,9 +1,10 @@
 """Structured Streaming versions of the cleaning, scoring and counting jobs.
 
 Every query checkpoints to ``checkpoint`` and writes each micro-batch to its
-own ``epoch=<id>`` folder with overwrite. A batch replayed after a stop
-rewrites the same folder, so restarts neither lose nor double output; readers
-fold the epoch folders into the current table.
+own ``epoch=<id>/attempt=<unique>`` folder. A batch replayed after a stop
+writes another attempt of the same epoch with the same rows; readers keep one
+attempt per epoch and fold the epochs into the current table, so restarts
+neither lose nor double output.
 
 State lives in Spark's state store (RocksDB when available): per-key
 aggregates for merges, and ``applyInPandasWithState`` only where a key needs
@@ -12,6 +13,7 @@ custom logic (first-version scoring, label moves between counts).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -39,13 +41,25 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def epoch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch sink: write the batch (optionally transformed) to ``out_dir/epoch=<id>``."""
+    """foreachBatch sink: write the batch (optionally transformed) to a new
+    ``out_dir/epoch=<id>/attempt=<unique>`` folder.
+
+    A batch replayed after a failure writes a second attempt of the same epoch
+    instead of replacing files; readers keep one committed attempt per epoch.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
         data = transform(batch) if transform else batch
-        data.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        data.write.mode("errorifexists").parquet(f"{out_dir}/epoch={epoch_id}/attempt=a{uuid.uuid4().hex}")
     return write
 
 
+def committed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows of ``out_dir``, one attempt per epoch (replays of an epoch hold the same rows)."""
+    rows = spark.read.parquet(out_dir)
+    first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, sink, mode: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -54,7 +68,7 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink, mode: str, available
 
 def latest_by_epoch(spark: SparkSession, out_dir: str, key: Sequence[str]) -> DataFrame:
     """Fold epoch folders: per key, the row written by the latest epoch."""
-    changes = spark.read.parquet(out_dir)
+    changes = committed(spark, out_dir)
     cols = [c for c in changes.columns if c != "epoch"]
     return changes.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_r")).select("_r.*")
 
@@ -145,7 +159,7 @@ def start_first_scoring(raw: DataFrame, bundles: Sequence[ModelBundle], out_dir:
 
 
 def read_first_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/scored").drop("epoch")
+    return committed(spark, f"{out_dir}/scored").drop("epoch")
 
 
 # ---------------------------------------------------------------------------
@@ -199,7 +213,7 @@ def start_hourly_class_counts(raw: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_hourly_class_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{out_dir}/hourly")
+    deltas = committed(spark, f"{out_dir}/hourly")
     counts = deltas.groupBy("group").agg(
         F.sum("delta").alias("n"), F.sum(F.when(F.col("cell") == "1", F.col("delta")).otherwise(0)).alias("n_fraud"),
         F.sum(F.when(F.col("cell") == "0", F.col("delta")).otherwise(0)).alias("n_normal"),
@@ -230,7 +244,7 @@ def start_model_confusion(log: DataFrame, labels: DataFrame, out_dir: str, check
 
 
 def read_model_confusion(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{out_dir}/confusion")
+    deltas = committed(spark, f"{out_dir}/confusion")
     cells = deltas.groupBy("group", "cell").agg(F.sum("delta").alias("n"))
     models = cells.groupBy("group").agg(F.sum("n").alias("_total")).filter(F.col("_total") > 0).select("group")
     grid = models.select("group", F.explode(F.array(*[F.lit(f"{a}:{p}") for a in (0, 1) for p in (0, 1)])).alias("cell"))
@@ -255,5 +269,5 @@ def start_upload_parsing(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_parsed_uploads(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    tagged = spark.read.parquet(f"{out_dir}/uploads").drop("epoch")
+    tagged = committed(spark, f"{out_dir}/uploads").drop("epoch")
     return U.split_tagged(tagged)

@@ -69,3 +69,19 @@ def scored_set(score_log: DataFrame, txns: DataFrame, columns: Sequence[str] = (
         "model_id", "txn_id", F.col("Class").alias("y"), argmax("probs").alias("pred"),
         F.get("probs", 0).alias("p0"), F.get("probs", 1).alias("p1"), "probs",
         *[F.col(c) for c in columns if c != "Class"])
+
+
+def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A headed CSV table with the given schema, or with inferred types when none is given."""
+    reader = spark.read.option("header", True)
+    return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> None:
+    """Write a table once (an existing path is an error); ``partition_by`` writes all parts in one pass."""
+    writer = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatewise.functions.columns import is_missing, nan_to_null, type_class
-from gatewise.functions.ordering import running_totals, value_bucket
+from gatewise.functions.ordering import value_bucket
 
 
 class EmptyInputError(ValueError):
@@ -155,17 +155,27 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def exact_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
     """(column, n, q<i>...) exact quantiles with linear interpolation at position q (n - 1).
 
-    ``counts`` is a :func:`value_counts` table. Distinct values are ranked with
-    bucketed running counts, so no column is sorted in one task and no value
-    buffer is held per column.
+    ``counts`` is a :func:`value_counts` table. Distinct values fall into
+    ordered buckets (:func:`value_bucket`); per-bucket totals and their running
+    offsets locate the few buckets that hold the wanted ranks, and only the
+    values of those buckets are sorted. No column is sorted as a whole.
     """
-    ranked = running_totals(counts.withColumn("_vb", value_bucket("value")), ["column"], "_vb", ["value"], ["c"])
-    totals = counts.groupBy("column").agg(F.sum("c").alias("n"))
-    # Each distinct value covers 0-based ranks [cum - c, cum - 1]; it is
-    # emitted for every quantile whose lower or upper neighbouring rank it covers.
-    targets = totals.select("column", "n", F.posexplode(F.array(*[F.lit(float(q)) for q in probs])).alias("qi", "q")) \
+    bucketed = counts.withColumn("_vb", value_bucket("value"))
+    totals = bucketed.groupBy("column", "_vb").agg(F.sum("c").alias("_tot"))
+    before = Window.partitionBy("column").orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column", "_vb", "_tot", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    sizes = totals.groupBy("column").agg(F.sum("_tot").alias("n"))
+    targets = sizes.select("column", "n", F.posexplode(F.array(*[F.lit(float(q)) for q in probs])).alias("qi", "q")) \
         .withColumn("pos", F.col("q") * (F.col("n") - 1)) \
         .withColumn("lo", F.floor("pos")).withColumn("hi", F.ceil("pos"))
+    wanted = targets.select("column", F.explode(F.array("lo", "hi")).alias("_rank"))
+    # A handful of ranks per column meet the bucket table of that column.
+    holding = wanted.join(offsets, "column").filter(
+        (F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_tot"))) \
+        .select("column", "_vb", "_off").distinct()
+    inside = Window.partitionBy("column", "_vb").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = bucketed.join(holding, ["column", "_vb"], "inner") \
+        .withColumn("cum_c", F.col("_off") + F.sum("c").over(inside))
     first_rank = F.col("cum_c") - F.col("c")
     lo_covered = (F.col("lo") >= first_rank) & (F.col("lo") < F.col("cum_c"))
     hi_covered = (F.col("hi") >= first_rank) & (F.col("hi") < F.col("cum_c"))
@@ -245,7 +255,7 @@ def profile(df: DataFrame) -> DataFrame:
         raise EmptyInputError("table has no rows; nothing to profile")
     rows = first["rows"]
     meta = spark.createDataFrame(_schema_rows(df), "position int, column string, type string, type_class string")
-    counts = _per_column(counts_row, df.columns, "non_null")
+    counts = spark.createDataFrame([(c, first[c]) for c in df.columns], "column string, non_null long")
     distinct = distinct_counts(df, [c for c in df.columns if c not in numeric_columns(df)])
     numeric = summarize_counts(value_counts(df, numeric_columns(df)), [0.5]).select(
         "column", "n_unique", "mean", "std", "min", F.col("q0").alias("p50"), "max")

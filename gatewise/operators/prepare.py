@@ -50,10 +50,11 @@ def apply_minmax(df: DataFrame, scaler: Sequence[tuple[str, float | None, float
 
 def normalise_ratios(ratios: Sequence[float]) -> tuple[float, float, float]:
     """Train, validation and test shares, renormalised when their sum is off by more than 0.001."""
-    total = sum(ratios)
+    train, val, test = ratios
+    total = train + val + test
     if abs(total - 1.0) > 0.001:
-        return tuple(r / total for r in ratios)  # type: ignore[return-value]
-    return tuple(ratios)  # type: ignore[return-value]
+        return train / total, val / total, test / total
+    return train, val, test
 
 
 def _share(kept: int, counts: dict[int, int]) -> dict[int, int]:

@@ -77,7 +77,10 @@ def study_summary(trials: DataFrame) -> DataFrame:
 def parameter_levels(trials: DataFrame) -> DataFrame:
     """(param, level, value) for trials with a value; continuous parameters are bucketed."""
     t = unique_trials(trials).filter(F.col("value").isNotNull())
-    p = lambda name: F.col(f"params.{name}")
+
+    def p(name: str) -> F.Column:
+        return F.col(f"params.{name}")
+
     dropout = F.format_number(F.floor(p("dropout") * 10) / 10, 1)
     lr = F.concat(F.lit("1e"), F.floor(F.log10(p("learning_rate"))).cast("long").cast("string"))
     levels = [("hidden_size", p("hidden_size").cast("string")), ("num_layers", p("num_layers").cast("string")),

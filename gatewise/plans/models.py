@@ -141,3 +141,14 @@ def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id:
 def write_scored(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the batch-scored table, partitioned by model."""
     score_transactions(spark, base_dir).write.mode("errorifexists").partitionBy("model_id").parquet(out_dir)
+
+
+def sample_reports(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_MODEL,
+                   fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Class distribution and classification report of the review sample (as the review page shows them)."""
+    bundle = load_bundles(spark, base_dir, [model_id])[model_id]
+    cur = current_transactions(read_table(spark, base_dir, "card_txns"), [LABEL, *bundle.feature_names])
+    sample = R.stratified_sample(cur, LABEL, "id", fraction, seed).persist()
+    scored = N.score(sample, [bundle], extra=[LABEL]).filter(F.col("prob1").isNotNull()) \
+        .select("model_id", F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"))
+    return R.class_distribution(sample, LABEL), M.classification_report(scored, ["model_id"])

@@ -180,3 +180,12 @@ def merge_score_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean score table: one row per model and transaction, the latest attempt winning."""
     from gatewise.operators.transactions import merge_scores
     return merge_scores(read_table(spark, base_dir, "score_log"), read_table(spark, base_dir, "card_txns"))
+
+
+def write_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
+    """Write the score-log evaluation record per model, the sweep and the per-row predictions of one run."""
+    from gatewise.sources.runs import write_outputs
+    scored = load_scored(spark, base_dir).checkpoint()
+    return write_outputs({"evaluation": evaluation_record(scored, MODEL),
+                          "threshold_sweep": M.threshold_sweep(scored, MODEL, score="p1"),
+                          "predictions": prediction_table(spark, base_dir)}, out_dir, run_id)

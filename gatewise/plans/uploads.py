@@ -50,3 +50,11 @@ def score_uploads(spark: SparkSession, base_dir: str, model_id: str = UPLOAD_MOD
     rows = good.withColumn("_key", F.col("upload_id") * F.lit(1 << 20) + F.col("line_no"))
     scored = N.score(rows, [bundle], key="_key", scale=False, extra=["upload_id", "line_no", "Class"])
     return scored.select("upload_id", "line_no", "prob1", "y_pred", F.col("Class").alias("y_true"))
+
+
+def write_uploads(spark: SparkSession, base_dir: str, out_dir: str, model_id: str = UPLOAD_MODEL) -> dict[str, str]:
+    """Write parsed rows, the quarantine with reasons and the per-upload header report."""
+    from gatewise.sources.runs import write_outputs
+    good, bad = U.load_uploads(_uploads(spark, base_dir))
+    return write_outputs({"parsed": good, "quarantine": bad,
+                          "header_report": upload_schema_report(spark, base_dir, model_id)}, out_dir, "uploads")

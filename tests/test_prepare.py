@@ -74,7 +74,10 @@ def test_upsert_is_idempotent_and_merges_deliveries(spark, small_dir):
     step1, _ = X.upsert_transactions(first)
     merged, _ = X.upsert(step1, rest)
     again, _ = X.upsert(once, raw.limit(0))
-    key = lambda df: sorted(tuple(r) for r in df.select(*once.columns).collect())
+
+    def key(df):
+        return sorted(tuple(r) for r in df.select(*once.columns).collect())
+
     assert key(merged) == key(once)
     assert key(again) == key(once)
 
@@ -102,3 +105,14 @@ def test_evaluation_tables_are_written(spark, small_dir, tmp_path):
     assert set(written) == {"evaluation", "threshold_sweep", "predictions", "confusion_matrix",
                             "classification_report", "roc_curve", "pr_curve"}
     assert spark.read.parquet(written["evaluation"]).count() == 3
+
+
+def test_writers_and_sample_reports(spark, small_dir, tmp_path):
+    from gatewise.plans import models, monitoring, uploads
+    written = uploads.write_uploads(spark, small_dir, str(tmp_path / "uploads"))
+    assert spark.read.parquet(written["parsed"]).count() == uploads.load_csv_uploads(spark, small_dir).count()
+    written = monitoring.write_monitoring(spark, small_dir, str(tmp_path / "monitoring"), "r1")
+    assert spark.read.parquet(written["evaluation"]).count() == 3
+    dist, report = models.sample_reports(spark, small_dir)
+    assert {r["Class"] for r in dist.collect()} == {0, 1}
+    assert {r["row"] for r in report.collect()} >= {"accuracy", "macro avg", "weighted avg"}

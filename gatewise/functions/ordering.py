@@ -72,16 +72,14 @@ def random_rank(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str
 def value_bucket(c: str | Column, bits: int = 12) -> Column:
     """A bucket index that is monotone in the value of a double column, with no pre-pass.
 
-    A value 2^e (1 + m) falls in bucket (e, first ``bits`` of m), signed, so
-    values spread over buckets on a log scale: scores piled up near 0 still
-    land in many buckets. The exponent is corrected against exact powers of
-    two, so the order is exact. NaN and NULL give NULL.
+    Buckets are log-scaled: floor(2^bits * log2|x|), signed, with 0 for zero,
+    so values piled up near 0 or spread over many magnitudes still land in
+    many buckets. The JVM logarithm is semi-monotonic, so the bucket never
+    decreases as the value grows, which is all the running totals need.
+    NaN and NULL give NULL.
     """
     x = F.col(c) if isinstance(c, str) else c
-    a = F.abs(x)
-    e0 = F.floor(F.log2(a))
-    e = F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1).when(F.pow(F.lit(2.0), e0 + 1) <= a, e0 + 1).otherwise(e0)
-    mant = a / F.pow(F.lit(2.0), e) - 1.0
-    key = (e + 1100) * (1 << bits) + F.floor(mant * (1 << bits)) + 1
+    offset = 1100 * (1 << bits)  # keeps the key positive for every finite double
+    key = F.floor(F.log2(F.abs(x)) * (1 << bits)) + offset + 1
     return (F.when(F.isnan(x), F.lit(None)).when(x == 0, F.lit(0))
             .when(x > 0, key).otherwise(-key).cast("long"))

@@ -80,7 +80,7 @@ def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_sample(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_MODEL,
                     fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """The review page's evaluation of one model on an exact stratified sample."""
+    """Spot-check evaluation of one model on an exact stratified sample: sample sizes, confusion counts, class-1 metrics."""
     bundle = load_bundles(spark, base_dir, [model_id])[model_id]
     cur = current_transactions(read_table(spark, base_dir, "card_txns"), [LABEL, *bundle.feature_names])
     sample = R.stratified_sample(cur, LABEL, "id", fraction, seed).persist()
@@ -145,7 +145,7 @@ def write_scored(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 
 def sample_reports(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_MODEL,
                    fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Class distribution and classification report of the review sample (as the review page shows them)."""
+    """Class distribution and classification report of the spot-check sample."""
     bundle = load_bundles(spark, base_dir, [model_id])[model_id]
     cur = current_transactions(read_table(spark, base_dir, "card_txns"), [LABEL, *bundle.feature_names])
     sample = R.stratified_sample(cur, LABEL, "id", fraction, seed).persist()

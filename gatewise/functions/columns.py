@@ -84,3 +84,11 @@ def unpivot_columns(df: DataFrame, keep: list[str], columns: list[str], value_ty
     """Long form (keep..., column, value) of the listed columns, cast to one type."""
     pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast(value_type).alias(value)) for c in columns])
     return df.select(*keep, F.inline(pairs))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

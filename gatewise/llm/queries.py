@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewise.llm import contamination, language, mixing, passages, quality, simhash, token_files, vectors
+from gatewise.llm import (contamination, language, licenses, mixing, passages, quality, simhash, token_counts,
+                          token_files, vectors)
 from gatewise.session import new_folder, stored
 from gatewise.sources.tables import read_table
 
@@ -21,6 +22,21 @@ def _held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """License notices in each document."""
+    docs = read_table(spark, base, "documents")
+    return docs.select("doc_id", licenses.license_notices(docs).alias("notices")) \
+        .select("doc_id", F.size("notices").cast("long").alias("n_licenses"),
+                F.transform("notices", lambda n: n["license"]).alias("licenses"), "notices")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Words and unigram tokens of each document."""
+    docs = read_table(spark, base, "documents")
+    model = token_counts.UnigramModel.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return docs.select("doc_id", token_counts.token_counts(docs, model).alias("n")).select("doc_id", "n.*")
+
+
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document the training mix takes, with its source's size and target."""
     return mixing.curriculum_mix(read_table(spark, base, "documents"))

@@ -168,15 +168,11 @@ def _unique_suspects(texts: DataFrame, sketch: Broadcast, window: int, shards: i
             windows[name] = np.frombuffer(b"".join(x.as_buffer() for x in shard[name]), _WINDOWS[name])
         windows = _combined(windows)
         windows = windows[~windows["many"]]
-        windows = windows[np.argsort(windows["text"], kind="stable")]
-        keys, first = np.unique(windows["text"], return_index=True)
-        starts = pa.ListArray.from_arrays(pa.array(np.r_[first, len(windows)], pa.int32()), pa.array(windows["start"]))
-        return pa.table({"key": keys, "starts": starts})
+        return pa.table({"key": np.ascontiguousarray(windows["text"]), "start": np.ascontiguousarray(windows["start"])})
 
     columns = ", ".join(f"{name} binary" for name in _WINDOWS.names)
     return texts.mapInArrow(suspects, f"shard int, {columns}").groupBy("shard") \
-        .applyInArrow(unique, "key long, starts array<int>") \
-        .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .applyInArrow(unique, "key long, start int").groupBy("key").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -9,11 +9,9 @@ without touching the rest of a file.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,81 +21,100 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatewise.functions.ordering import running_totals
+from gatewise.llm.words import NOT_SPACE, Words, byte_set, split_words, text_slices
 
 END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
-REMEMBERED_CHUNKS = 1_000_000
-
-
-_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to tokenizers
-
-
-def _chunks(text: str) -> list[str]:
-    if any(c in text for c in _SEPARATORS):
-        return re.findall(rf"(?:\S|[{_SEPARATORS}])+", text)
-    return text.split()
-
-
-class ChunkEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering each chunk between spaces.
-
-    Such a tokenizer never joins anything across white space, so the ids of a
-    text are those of its chunks in order, and repeated chunks cost a lookup.
+REMEMBERED_PIECES = 3_000_000
+
+_CLOSING = byte_set(b".,;:!?$%&*#|")
+_ALNUM = byte_set(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]))
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Runs between ASCII white space, with closing punctuation after a letter or digit as a piece of its own."""
+    # Marked-up special tokens only count as written, so texts that may hold them keep their capitals.
+    words = split_words(data, offsets, NOT_SPACE, lower=b"<|" not in data.tobytes())
+    if not len(words.start):
+        return words
+    data = words.data
+    core = np.maximum.accumulate(np.where(_CLOSING[data], -1, np.arange(len(data))))[words.end - 1] + 1
+    last, before = data[np.maximum(core - 1, 0)], data[np.maximum(core - 2, 0)]
+    latin = (before >= 0xC3) & (before <= 0xC9) & (last >= 0x80) & ~((before == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+    split = (core > words.start) & (core < words.end) & (_ALNUM[last] | latin)
+    place = np.concatenate([[0], np.cumsum(1 + split)])  # of each word among the pieces
+    start, end = np.zeros(place[-1], np.int64), np.zeros(place[-1], np.int64)
+    start[place[:-1]], end[place[1:] - 1] = words.start, words.end
+    end[place[:-1][split]] = start[place[:-1][split] + 1] = core[split]
+    return Words(data, words.offsets, start, end, place[words.first])
+
+
+class PieceEncoder:
+    """Encodes texts with a tokenizer that drops white space, remembering the ids of each piece.
+
+    Such a tokenizer joins nothing across white space, nor letters with
+    punctuation, so the ids of a text are those of its pieces in order, and the
+    library sees each distinct piece once.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        words = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(words.values()) + 1, dtype=bool)
-        self.ends_word[[i for word, i in words.items() if suffix and word.endswith(suffix)]] = True
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-        # A word and the punctuation after it are split by the tokenizer anyway, so both are looked up apart.
-        cores = {c: c.rstrip(".,;:!?$%&*#|") for c in chunks}
-        plain = [w for w in {core for core in cores.values() if core.isalpha()} if w not in self.known]
-        ids = np.array(self._ids(" ".join(plain)), dtype=np.int64)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(names.values()) + 1, dtype=bool)
+        self.ends_word[[i for name, i in names.items() if suffix and name.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # sorted hashes of pieces; their ids are ids[begin:begin + length]
+        self.begin, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _encode_each(self, pieces: list[str]) -> list[np.ndarray]:
+        """Ids of each piece. Plain words go through the tokenizer together and are told apart by their last tokens."""
+        encode = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
+        plain = [i for i, piece in enumerate(pieces) if piece.isalpha()]
+        together = encode(" ".join([pieces[i] for i in plain]))
+        ends = np.flatnonzero(self.ends_word[together]) + 1
+        out: list = [None] * len(pieces)
         if len(ends) == len(plain):
-            flat, ends = ids.tolist(), ends.tolist()
-            self.known.update((w, flat[i:j]) for w, i, j in zip(plain, [0, *ends], ends))
-        for chunk, core in cores.items():
-            if chunk not in self.known:
-                if core in self.known and core.isalpha():
-                    tail = chunk[len(core):]
-                    if tail not in self.known:
-                        self.known[tail] = self._ids(tail)
-                    self.known[chunk] = self.known[core] + self.known[tail]
-                else:
-                    self.known[chunk] = self._ids(chunk)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts, each closed by the end id, and the offsets of the texts."""
-        chunks = [_chunks(text) for text in texts]
-        new = set(chain.from_iterable(chunks)).difference(self.known)
-        if new:
-            self._learn(new)
-            if any(c not in self.known for c in chain.from_iterable(chunks)):  # forgotten to bound memory
-                self._learn(set(chain.from_iterable(chunks)))
-        end, known = [END_ID], self.known
-        per_text = [list(chain.from_iterable([*map(known.__getitem__, parts), end])) for parts in chunks]
-        lengths = np.fromiter(map(len, per_text), dtype=np.int64, count=len(per_text))
-        ids = np.fromiter(chain.from_iterable(per_text), dtype=np.int32, count=int(lengths.sum()))
-        return ids, np.concatenate([[0], np.cumsum(lengths)])
+            for i, begin, end in zip(plain, [0, *ends.tolist()], ends.tolist()):
+                out[i] = together[begin:end]
+        return [encode(piece) if ids is None else ids for piece, ids in zip(pieces, out)]
+
+    def _learn(self, pieces: Words, hashes: np.ndarray, first: np.ndarray) -> None:
+        text = pieces.data.tobytes()
+        new = self._encode_each([text[i:j].decode("utf-8", "replace")
+                                 for i, j in zip(pieces.start[first].tolist(), pieces.end[first].tolist())])
+        length = np.array([len(ids) for ids in new], dtype=np.int64)
+        begin = len(self.ids) + np.cumsum(length) - length
+        self.ids = np.concatenate([self.ids, *new])
+        known = np.r_[self.known, hashes]
+        order = np.argsort(known, kind="stable")
+        self.known, self.begin, self.length = known[order], np.r_[self.begin, begin][order], np.r_[self.length, length][order]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of one slice of texts, each text closed by the end id, and the offsets of the texts."""
+        pieces = _pieces(data, offsets)
+        distinct, first, of_piece = np.unique(pieces.hashes(), return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED_PIECES:
+            self._forget()
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if new.any():
+            self._learn(pieces, distinct[new], first[new])
+        entry = np.searchsorted(self.known, distinct)[of_piece]
+        length = self.length[entry]
+        total = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(self.begin[entry] - total[:-1], length) + np.arange(total[-1])]
+        ends = total[pieces.first]
+        return np.insert(ids, ends[1:], END_ID), ends + np.arange(len(ends))
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkEncoder:
-    return ChunkEncoder(definition)
+def _encoder(definition: str) -> PieceEncoder:
+    return PieceEncoder(definition)
 
 
 def token_ids(text: str | Column, definition: Broadcast) -> Column:
@@ -107,8 +124,8 @@ def token_ids(text: str | Column, definition: Broadcast) -> Column:
         encoder = _encoder(definition.value)
         for texts in batches:
             parts = []
-            for i in range(0, len(texts), 500):
-                ids, offsets = encoder.encode([t or "" for t in texts.slice(i, 500).to_pylist()])
+            for data, offsets in text_slices(texts):
+                ids, offsets = encoder.encode(data, offsets)
                 parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 

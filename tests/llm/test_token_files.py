@@ -18,7 +18,7 @@ def tokenizer():
 
 
 def test_files_hold_the_ids_of_whole_texts(spark, odd_docs, tokenizer, tmp_path):
-    extra = ["It's ΣΑΣ'S don't.** <|endoftext|> a|b 3.14!! ½ été İstanbul", "中文。​字 naïve... '", "a.b. 'll?'", "a\x1cb \x1e\x85c\xa0d"]
+    extra = ["It's ΣΑΣ'S don't.** <|endoftext|> a|b 3.14!! ½ été İstanbul", "中文。​字 naïve... '", "a.b. 'll?'", "a\x1cb \x1e\x85c\xa0d", "<|StartOfText|> ×. é. É! —. x—. 5. ٣. e\u0301. A's. s's' 'S!"]
     docs = odd_docs.union(spark.createDataFrame([(100 + i, t, None, None, 0) for i, t in enumerate(extra)], odd_docs.schema))
     path = str(tmp_path / "tokens")
     write_token_files(docs, path, TOKENIZER)

@@ -26,7 +26,7 @@ from gatewise.llm.words import NOT_SPACE, Words, byte_set, split_words, text_sli
 END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
-REMEMBERED_PIECES = 3_000_000
+REMEMBERED_PIECES = 1_500_000
 
 _CLOSING = byte_set(b".,;:!?$%&*#|")
 _ALNUM = byte_set(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # One slice of texts is processed at a time; its arrays take about 40 bytes per byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_BASE = 0x5851F42D4C957F2B

@@ -75,8 +75,17 @@ def event_time(time_seconds: str | Column) -> Column:
 
 
 def event_day(time_seconds: str | Column) -> Column:
-    """UTC calendar date of the event (the session time zone is UTC)."""
-    return F.to_date(event_time(time_seconds))
+    """UTC calendar date of the event, whatever the session's time zone."""
+    return _unix_day(EVENT_EPOCH_SECONDS + col_of(time_seconds))
+
+
+def utc_day(timestamp: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return _unix_day(F.unix_seconds(col_of(timestamp)))
+
+
+def _unix_day(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
 
 
 def unpivot_columns(df: DataFrame, keep: list[str], columns: list[str], value_type: str = "double",

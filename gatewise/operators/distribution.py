@@ -113,15 +113,16 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
 def range_drift(df: DataFrame, scalers: DataFrame, by: Sequence[str]) -> DataFrame:
     """(model_id, by..., feature, n, n_below, n_above, share_out).
 
-    ``scalers`` holds (model_id, feature, min, max) rows of stored scalers; it
-    is tiny (models x features) and is broadcast to the unpivoted values.
+    ``scalers`` holds (model_id, feature, min, max) rows of stored scalers. A
+    feature that ``df`` lacks is an error.
     """
     features = [r["feature"] for r in scalers.select("feature").distinct().collect()]
-    features = [f for f in features if f in df.columns]
+    if missing := sorted(set(features) - set(df.columns)):
+        raise ValueError(f"the table lacks scaled features: {', '.join(missing)}")
     long = df.select(*by, F.inline(F.array(*[F.struct(F.lit(f).alias("feature"),
                                                       nan_to_null(F.col(f).cast("double")).alias("v"))
                                              for f in features])))
-    joined = long.join(F.broadcast(scalers), "feature")
+    joined = long.join(scalers, "feature")
     agg = joined.groupBy("model_id", *by, "feature").agg(
         F.count("v").alias("n"), F.count_if(F.col("v") < F.col("min")).alias("n_below"),
         F.count_if(F.col("v") > F.col("max")).alias("n_above"))

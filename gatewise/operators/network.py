@@ -50,12 +50,15 @@ class ShapeError(ValueError):
 
 
 def check_shapes(bundle: ModelBundle) -> None:
-    """Raise :class:`ShapeError` unless the input projection fits the bundle's features."""
+    """Raise :class:`ShapeError` unless the inputs fit the bundle's features and there are two outputs."""
     w = bundle.tensors.get("input_projection.weight")
     if w is None:
         raise ShapeError(f"{bundle.model_id}: no input_projection.weight tensor")
     if w.shape[1] != len(bundle.feature_names):
         raise ShapeError(f"{bundle.model_id}: input width {w.shape[1]} != {len(bundle.feature_names)} features")
+    out = bundle.tensors.get("fc3.weight")
+    if out is not None and out.shape[0] != 2:
+        raise ShapeError(f"{bundle.model_id}: {out.shape[0]} outputs; scoring needs one for each of two classes")
     for name, t in bundle.tensors.items():
         if not np.all(np.isfinite(t)):
             raise ShapeError(f"{bundle.model_id}: tensor {name} holds non-finite values")

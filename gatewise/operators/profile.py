@@ -26,6 +26,21 @@ def _schema_rows(df: DataFrame) -> list[tuple[int, str, str, str]]:
     return [(i, f.name, f.dataType.simpleString(), type_class(f.dataType)) for i, f in enumerate(df.schema.fields)]
 
 
+WHOLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.TimestampType, T.TimestampNTZType, T.DateType)
+
+
+def _whole(df: DataFrame, name: str) -> Column:
+    """A column of ``WHOLE_TYPES`` as a long; large numbers keep every digit."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(name))
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.unix_micros(F.col(name).cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(name)).cast("long")
+    return F.col(name).cast("long")
+
+
 def _comparable(df: DataFrame, name: str) -> Column:
     """A double view of a column for value comparisons: NaN as NULL, timestamps as microseconds."""
     dtype = df.schema[name].dataType
@@ -103,10 +118,14 @@ def missing_map(df: DataFrame, bucket: Column) -> DataFrame:
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, value) for present values; numeric and datetime columns as doubles."""
-    numeric = [c for c in columns if not isinstance(df.schema[c].dataType, (T.StringType, T.BooleanType))]
-    text = [c for c in columns if c not in numeric]
+    """(column, value) for present values: whole numbers and times as longs, other numbers as doubles."""
+    whole = [c for c in columns if isinstance(df.schema[c].dataType, WHOLE_TYPES)]
+    numeric = [c for c in columns if c not in whole and not isinstance(df.schema[c].dataType, (T.StringType, T.BooleanType))]
+    text = [c for c in columns if c not in whole and c not in numeric]
     parts = []
+    if whole:
+        parts.append(df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), _whole(df, c).alias("value"))
+                                                  for c in whole]))).filter(F.col("value").isNotNull()))
     if numeric:
         parts.append(df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), _comparable(df, c).alias("value"))
                                                   for c in numeric]))).filter(F.col("value").isNotNull()))
@@ -148,7 +167,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Repeated values collapse map-side, so the shuffle carries at most one row
     per distinct value and task.
     """
-    values = _long_values(df, columns)[0]
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), _comparable(df, c).alias("value"))
+                                          for c in columns]))).filter(F.col("value").isNotNull())
     return values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
 
 
@@ -256,11 +276,12 @@ def profile(df: DataFrame) -> DataFrame:
     rows = first["rows"]
     meta = spark.createDataFrame(_schema_rows(df), "position int, column string, type string, type_class string")
     counts = spark.createDataFrame([(c, first[c]) for c in df.columns], "column string, non_null long")
-    distinct = distinct_counts(df, [c for c in df.columns if c not in numeric_columns(df)])
-    numeric = summarize_counts(value_counts(df, numeric_columns(df)), [0.5]).select(
-        "column", "n_unique", "mean", "std", "min", F.col("q0").alias("p50"), "max")
-    distinct = distinct.unionByName(numeric.select("column", "n_unique"))
-    stats = numeric.drop("n_unique")
+    distinct = distinct_counts(df)
+    if numbers := numeric_columns(df):
+        stats = summarize_counts(value_counts(df, numbers), [0.5]).select(
+            "column", "mean", "std", "min", F.col("q0").alias("p50"), "max")
+    else:
+        stats = spark.createDataFrame([], "column string, mean double, std double, min double, p50 double, max double")
     return (meta.join(counts, "column").join(distinct, "column", "left").join(stats, "column", "left")
             .select("position", "column", "type", "type_class", "non_null",
                     (F.lit(rows) - F.col("non_null")).alias("missing"), "n_unique", "mean", "std", "min", "p50", "max"))

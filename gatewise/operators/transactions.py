@@ -29,21 +29,24 @@ def validate(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def merge_versions(valid: DataFrame) -> DataFrame:
-    """One row per id: the latest valid version, its version count and whether the label changed.
+# What a clean table keeps beside the transaction columns, so that later deliveries can be merged.
+HISTORY = ["versions", "class_changed", "lowest_class", "highest_class", "deliveries"]
 
-    A single hash aggregation with map-side combine; ``versions`` and the set
-    of labels are mergeable, so the same function also folds a new delivery
-    into an existing clean table (see :func:`upsert`).
+
+def merge_versions(valid: DataFrame, delivery: str = "first") -> DataFrame:
+    """One row per id: the latest valid version and its ``HISTORY``.
+
+    ``versions`` counts all valid rows, the lowest and highest label seen tell
+    whether it ever changed, and ``deliveries`` names the deliveries that held
+    the id. Everything combines before the shuffle, without sorting.
     """
-    cols = valid.columns
-    payload = F.struct(*[F.col(c) for c in cols])
-    agg = valid.groupBy("id").agg(
-        F.max_by(payload, F.col("ingested_at")).alias("_row"),
-        F.count(F.lit(1)).alias("versions"),
-        F.collect_set("Class").alias("_classes"))
-    return agg.select(*[F.col(f"_row.{c}").alias(c) for c in cols], "versions",
-                      (F.size("_classes") > 1).alias("class_changed"))
+    columns = [c for c in valid.columns if c not in ("id", "ingested_at")]
+    merged = valid.groupBy("id").agg(
+        F.max("ingested_at").alias("ingested_at"), *[F.max_by(c, "ingested_at").alias(c) for c in columns],
+        F.count(F.lit(1)).alias("versions"), F.min("Class").alias("lowest_class"), F.max("Class").alias("highest_class"))
+    changed = F.coalesce(F.col("lowest_class") != F.col("highest_class"), F.lit(False))
+    return merged.withColumns({"class_changed": changed, "deliveries": F.array(F.lit(delivery))}) \
+        .select(*valid.columns, *HISTORY)
 
 
 def upsert_transactions(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,33 +55,29 @@ def upsert_transactions(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return merge_versions(valid), quarantine
 
 
-def upsert(clean: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold a new delivery of raw rows into an existing clean table.
+def upsert(clean: DataFrame, rows: DataFrame, delivery: str) -> tuple[DataFrame, DataFrame]:
+    """Merge a later delivery of raw rows into a clean table; also returns the delivery's invalid rows.
 
-    Ids absent from the delivery keep their rows unchanged. For touched ids
-    the clean row and the new valid rows are combined: latest ``ingested_at``
-    wins, version counts add up and label sets are united.
+    The latest ``ingested_at`` wins, counts add up and labels seen earlier
+    still count. Ids that have already taken this ``delivery`` stay as they are,
+    so a merge can be repeated after a stop without counting anything twice.
     """
-    valid, quarantine = validate(delivery)
-    cols = [c for c in clean.columns if c not in ("versions", "class_changed")]
-    touched = valid.select("id").distinct()
-    fresh = valid.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("_row"),
-        F.count(F.lit(1)).alias("_n"), F.collect_set("Class").alias("_classes"))
-    old = clean.join(touched, "id", "left_semi")
-    # An id that changed label already has two labels on record; one that did
-    # not contributes its single current label.
-    old_side = old.select("id", F.struct(*[F.col(c) for c in cols]).alias("_row"), F.col("versions").alias("_n"),
-                          F.when(F.col("class_changed"), F.array(F.lit(-1), F.lit(-2)))
-                          .otherwise(F.when(F.col("Class").isNull(), F.array().cast("array<int>"))
-                                     .otherwise(F.array("Class"))).alias("_classes"))
-    both = old_side.unionByName(fresh).groupBy("id").agg(
-        F.max_by("_row", F.col("_row.ingested_at")).alias("_row"), F.sum("_n").alias("versions"),
-        F.array_distinct(F.flatten(F.collect_list("_classes"))).alias("_classes"))
-    merged = both.select(*[F.col(f"_row.{c}").alias(c) for c in cols], F.col("versions").cast("long"),
-                         (F.size("_classes") > 1).alias("class_changed"))
-    untouched = clean.join(touched, "id", "left_anti")
-    return untouched.unionByName(merged), quarantine
+    valid, quarantine = validate(rows)
+    fresh = merge_versions(valid, delivery)
+    both = clean.alias("old").join(fresh.alias("new"), F.col("old.id") == F.col("new.id"), "full")
+    old, new = (lambda c: F.col(f"old.{c}")), (lambda c: F.col(f"new.{c}"))
+    adds = new("id").isNotNull() & ~F.coalesce(F.array_contains(old("deliveries"), delivery), F.lit(False))
+    newer = adds & (old("id").isNull() | (new("ingested_at") > old("ingested_at")))
+    lowest = F.when(adds, F.least(old("lowest_class"), new("lowest_class"))).otherwise(old("lowest_class"))
+    highest = F.when(adds, F.greatest(old("highest_class"), new("highest_class"))).otherwise(old("highest_class"))
+    none = F.array().cast("array<string>")
+    merged = both.select(
+        *[F.when(newer, new(c)).otherwise(old(c)).alias(c) for c in rows.columns],
+        (F.coalesce(old("versions"), F.lit(0)) + F.when(adds, new("versions")).otherwise(0)).alias("versions"),
+        F.coalesce(lowest != highest, F.lit(False)).alias("class_changed"),
+        lowest.alias("lowest_class"), highest.alias("highest_class"),
+        F.concat(F.coalesce(old("deliveries"), none), F.when(adds, new("deliveries")).otherwise(none)).alias("deliveries"))
+    return merged, quarantine
 
 
 def label_corrections(txns: DataFrame) -> DataFrame:

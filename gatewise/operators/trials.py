@@ -34,7 +34,7 @@ def consolidate(trials: DataFrame) -> DataFrame:
         *[F.col(f"metrics.{m}").alias(m) for m in METRICS],
         F.col("metrics.epochs_trained").alias("epochs_trained"),
         F.when(F.col("metrics").isNotNull(), F.size(losses)).cast("int").alias("n_losses"),
-        F.when(F.col("metrics").isNotNull(), F.element_at(losses, -1)).alias("final_train_loss"),
+        F.when(F.col("metrics").isNotNull(), F.try_element_at(losses, F.lit(-1))).alias("final_train_loss"),
         (F.unix_micros("finished_at") - F.unix_micros("started_at")).cast("double").alias("_us"),
         failed().alias("failed"),
     ).withColumn("duration_s", F.col("_us") / 1e6).drop("_us").select(

@@ -80,6 +80,7 @@ def scaler_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model, event day and feature: values outside the model's fitted scaler range."""
     bundles = read_table(spark, base_dir, "model_bundles")
     scalers = bundles.select("model_id", F.inline("scaler")).select("model_id", "feature", "min", "max")
-    cur = _current(spark, base_dir, ["Time", *MODEL_FEATURES]).withColumn("day", event_day("Time"))
+    features = [r["feature"] for r in scalers.select("feature").distinct().collect()]
+    cur = _current(spark, base_dir, list(dict.fromkeys(["Time", *features]))).withColumn("day", event_day("Time"))
     return D.range_drift(cur, scalers, ["day"]).select(
         "model_id", "day", "feature", "n", "n_below", "n_above", "share_out")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewise.functions.columns import event_day
+from gatewise.functions.columns import event_day, utc_day
 from gatewise.operators import metrics as M
 from gatewise.sources.tables import latest_scores, read_table, scored_set
 
@@ -172,7 +172,7 @@ def score_distribution_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     p1 = F.get("probs", 1)
     b = F.least(F.floor(p1 * 20), F.lit(19)).cast("int")
     return (scores.filter(p1.isNotNull())
-            .groupBy("model_id", F.to_date("scored_at").alias("day"), b.alias("bin"))
+            .groupBy("model_id", utc_day("scored_at").alias("day"), b.alias("bin"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

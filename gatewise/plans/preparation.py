@@ -125,7 +125,7 @@ def write_prepared(spark: SparkSession, txns: DataFrame, out_dir: str) -> DataFr
 
 def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean current-transaction table: latest valid version per id."""
-    return _upsert(_txns(spark, base_dir))[0]
+    return _upsert(_txns(spark, base_dir))[0].drop("lowest_class", "highest_class", "deliveries")
 
 
 def label_corrections(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def score_uploads(spark: SparkSession, base_dir: str, model_id: str = UPLOAD_MOD
     # Lines of rejected uploads are dropped before parsing.
     lines = U.data_lines(uploads).join(accepted, "upload_id", "left_semi")
     good, _ = U.parse_lines(lines, header_table)
-    rows = good.withColumn("_key", F.col("upload_id") * F.lit(1 << 20) + F.col("line_no"))
+    rows = good.withColumn("_key", F.col("line_no").cast("long"))
     scored = N.score(rows, [bundle], key="_key", scale=False, extra=["upload_id", "line_no", "Class"])
     return scored.select("upload_id", "line_no", "prob1", "y_pred", F.col("Class").alias("y_true"))
 

@@ -17,23 +17,28 @@ KNOWN_COLUMNS = ["id", "Time", *[f"V{i}" for i in range(1, 29)], "Amount", "Clas
 NULL_TOKENS = ["", "NaN", "nan", "NA"]
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-LABEL_PATTERN = r"^[01](\.0*)?$"
+LABEL_PATTERN = r"^[01](\.0)?$"
 
 
 def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def trimmed(text: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def header_names(line: Column) -> Column:
     """Names of a header line: byte-order mark and trailing CR dropped, split on commas, trimmed."""
     clean = F.regexp_replace(strip_cr(line), "^\ufeff", "")
-    return F.transform(F.split(clean, ",", -1), lambda s: F.trim(s))
+    return F.transform(F.split(clean, ",", -1), trimmed)
 
 
 def cells_of(line: Column) -> Column:
     """Cells of a data line: split on commas, trimmed, surrounding double quotes removed."""
     return F.transform(F.split(strip_cr(line), ",", -1),
-                       lambda s: F.regexp_replace(F.trim(s), '^"(.*)"$', "$1"))
+                       lambda s: F.regexp_replace(trimmed(s), '^"(.*)"$', "$1"))
 
 
 def headers(uploads: DataFrame) -> DataFrame:

@@ -21,15 +21,12 @@ def current_transactions(txns: DataFrame, columns: Sequence[str] | None = None)
 
     Versions sharing id and ``ingested_at`` are identical, so any of them may
     win. Only ``columns`` (default: all) are carried, which keeps the scan
-    narrow. ``max_by`` is a hash aggregate with a map-side partial step, so
-    repeated deliveries collapse before the shuffle.
+    narrow. One ``max_by`` for each column plans as a hash aggregate, so
+    repeated deliveries collapse before the shuffle and nothing is sorted.
     """
     wanted = [c for c in (columns if columns is not None else txns.columns) if c not in ("id", "ingested_at")]
-    payload = F.struct(*[F.col(c) for c in ["ingested_at", *wanted]])
-    return (txns.select("id", "ingested_at", *wanted)
-            .groupBy("id")
-            .agg(F.max_by(payload, F.col("ingested_at")).alias("_cur"))
-            .select("id", *[F.col(f"_cur.{c}").alias(c) for c in ["ingested_at", *wanted]]))
+    return txns.select("id", "ingested_at", *wanted).groupBy("id").agg(
+        F.max("ingested_at").alias("ingested_at"), *[F.max_by(c, "ingested_at").alias(c) for c in wanted])
 
 
 def labelled_transactions(txns: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

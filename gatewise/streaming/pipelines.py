@@ -42,22 +42,30 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def epoch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch sink: write the batch (optionally transformed) to a new
-    ``out_dir/epoch=<id>/attempt=<unique>`` folder.
+    ``out_dir/epoch=<id>/attempt=<unique>`` folder, then record the attempt as complete.
 
     A batch replayed after a failure writes a second attempt of the same epoch
-    instead of replacing files; readers keep one committed attempt per epoch.
+    instead of replacing files. An attempt that was stopped half-way has no
+    record, and readers never look at it.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         data = transform(batch) if transform else batch
-        data.write.mode("errorifexists").parquet(f"{out_dir}/epoch={epoch_id}/attempt=a{uuid.uuid4().hex}")
+        attempt = f"a{uuid.uuid4().hex}"
+        data.write.mode("errorifexists").parquet(f"{out_dir}/epoch={epoch_id}/attempt={attempt}")
+        record = batch.sparkSession.range(1).select(F.lit(epoch_id).cast("int").alias("epoch"), F.lit(attempt).alias("attempt"))
+        record.write.parquet(f"{out_dir}/{COMPLETE}/{attempt}")
     return write
 
 
+# Spark's readers skip folders with a leading underscore unless they are asked for.
+COMPLETE = "_complete"
+
+
 def committed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows of ``out_dir``, one attempt per epoch (replays of an epoch hold the same rows)."""
-    rows = spark.read.parquet(out_dir)
-    first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
+    """All rows of ``out_dir`` from one complete attempt per epoch (replays of an epoch hold the same rows)."""
+    complete = spark.read.schema("epoch int, attempt string").parquet(f"{out_dir}/{COMPLETE}/*") \
+        .groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(out_dir).join(complete, ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, sink, mode: str, available_now: bool) -> StreamingQuery:

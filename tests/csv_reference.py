@@ -48,7 +48,7 @@ def parse(rows):
                 out.append(None)
                 continue
             if name == "Class":
-                if not re.match(r"^[01](\.0*)?$", cell):
+                if not re.match(r"^[01](\.0)?$", cell):
                     ok = False
                 out.append(int(float(cell)) if ok else None)
             elif name == "id":

@@ -2,7 +2,7 @@
 card-transaction fraud classifiers on Spark.
 
 Every operator is a function from DataFrames to a DataFrame; the jobs in
-:mod:`gatewise.jobs` wire them to the stored tables.
+:mod:`gatewise.plans` wire them to the stored tables.
 """
 
 __all__ = ["MODEL_FEATURES", "LABEL"]

@@ -154,8 +154,8 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     of different lengths are never linked. Other columns are ignored; ids are
     expected to be unique, and equal ids count as one row each.
 
-    Filters are random: a pair at the least cosine is missed with a probability
-    of about one in a million, closer pairs less often.
+    Filters are random, so a pair just above the least cosine can be missed,
+    though rarely; more codes or more filters per code make it rarer.
     """
     vector = F.col(vector_col)
     size = F.array_max(F.transform(vector, F.abs))

@@ -6,24 +6,23 @@ writes another attempt of the same epoch with the same rows; readers keep one
 attempt per epoch and fold the epochs into the current table, so restarts
 neither lose nor double output.
 
-State lives in Spark's state store (RocksDB when available): per-key
-aggregates for merges, and ``applyInPandasWithState`` only where a key needs
-custom logic (first-version scoring, label moves between counts).
+State lives in Spark's state store (RocksDB when available) as built-in
+per-key aggregates: the latest, or the first, version of each key. Counts over
+current versions are taken when the result is read, so a later version moves
+its key from one count to another.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gatewise.functions.columns import argmax, event_time
+from gatewise.operators import metrics as M
 from gatewise.operators import network as N
 from gatewise.operators.transactions import invalid_reason
 from gatewise.sources import csv_uploads as U
@@ -77,8 +76,9 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink, mode: str, available
 def latest_by_epoch(spark: SparkSession, out_dir: str, key: Sequence[str]) -> DataFrame:
     """Fold epoch folders: per key, the row written by the latest epoch."""
     changes = committed(spark, out_dir)
-    cols = [c for c in changes.columns if c != "epoch"]
-    return changes.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_r")).select("_r.*")
+    columns = [c for c in changes.columns if c not in ("epoch", *key)]
+    return changes.groupBy(*key).agg(*[F.max_by(c, "epoch").alias(c) for c in columns]) \
+        .select(*[c for c in changes.columns if c != "epoch"])
 
 
 # ---------------------------------------------------------------------------
@@ -136,33 +136,28 @@ def read_merged_scores(spark: SparkSession, out_dir: str, txns: DataFrame) -> Da
 # Scoring each transaction once
 # ---------------------------------------------------------------------------
 
-def _first_version(schema: T.StructType):
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        first = rows.sort_values("ingested_at", kind="stable").head(1)
-        state.update((True,))
-        yield first[[f.name for f in schema.fields]]
-    return emit
-
-
 def start_first_scoring(raw: DataFrame, bundles: Sequence[ModelBundle], out_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Score each id once, from its first-arriving version, with every bundle."""
+    """Score each id once, from its first-arriving version, with every bundle.
+
+    The state keeps when an id first arrived (the time of its micro-batch,
+    which a replay repeats) and its earliest version in that batch. Only ids
+    that are new in a batch leave the state, so later versions are not scored.
+    """
     use_rocksdb_state(raw.sparkSession)
-    features = sorted({f for b in bundles for f in b.feature_names})
-    slim = raw.select("id", "ingested_at", *features)
-    firsts = slim.groupBy("id").applyInPandasWithState(
-        _first_version(slim.schema), slim.schema, T.StructType([T.StructField("done", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
+    columns = ["ingested_at", *sorted({f for b in bundles for f in b.feature_names})]
+    now = F.current_timestamp()
+    firsts = raw.withColumn("_arrived", now).groupBy("id").agg(
+        F.min("_arrived").alias("_arrived"),
+        *[F.min_by(c, F.struct("_arrived", "ingested_at")).alias(c) for c in columns]) \
+        .filter(F.col("_arrived") == now).drop("_arrived")
 
     def score_batch(batch: DataFrame) -> DataFrame:
         scored = N.score(batch, list(bundles), extra=["ingested_at"])
         return scored.select("model_id", "id", F.col("ingested_at").alias("scored_from"),
                              "logit0", "logit1", "prob0", "prob1", "y_pred")
 
-    return _start(firsts, "scored", checkpoint, epoch_writer(f"{out_dir}/scored", score_batch), "append",
+    return _start(firsts, "scored", checkpoint, epoch_writer(f"{out_dir}/scored", score_batch), "update",
                   available_now)
 
 
@@ -174,92 +169,39 @@ def read_first_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 # Counts that move when a label or score changes
 # ---------------------------------------------------------------------------
 
-DELTA_SCHEMA = T.StructType([T.StructField("group", T.StringType()), T.StructField("cell", T.StringType()),
-                             T.StructField("delta", T.LongType())])
-
-
-def _moves(order_col: str, group_of: Callable[[pd.Series], str | None], cell_of: Callable[[pd.Series], str | None]):
-    """Per key keep the latest row's (group, cell); emit -1 for the old cell and +1 for the new one."""
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows[order_col].idxmax()]
-        old = state.get if state.exists else None
-        at = int(pd.Timestamp(newest[order_col]).value // 1000)
-        if old is not None and old[0] >= at:
-            return
-        group, cell = group_of(newest), cell_of(newest)
-        out = []
-        if old is not None and old[2] is not None:
-            out.append((old[1], old[2], -1))
-        if cell is not None:
-            out.append((group, cell, 1))
-        state.update((at, group, cell))
-        if out:
-            yield pd.DataFrame(out, columns=["group", "cell", "delta"])
-    return emit
-
-
-MOVE_STATE = T.StructType([T.StructField("at", T.LongType()), T.StructField("group", T.StringType()),
-                           T.StructField("cell", T.StringType())])
-
-
-def _sum_deltas(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("group", "cell").agg(F.sum("delta").alias("delta"))
-
-
 def start_hourly_class_counts(raw: DataFrame, out_dir: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Per event hour, ids by current label; a later version moves its id between counts."""
+    """Keep the event time and label of each id's current version, for counts per event hour."""
     use_rocksdb_state(raw.sparkSession)
-    slim = raw.select("id", "ingested_at", F.date_trunc("hour", event_time("Time")).cast("string").alias("hour"),
-                      F.coalesce(F.col("Class").cast("string"), F.lit("null")).alias("label"))
-    moves = slim.groupBy("id").applyInPandasWithState(
-        _moves("ingested_at", lambda r: r["hour"], lambda r: r["label"]), DELTA_SCHEMA, MOVE_STATE,
-        "append", GroupStateTimeout.NoTimeout)
-    return _start(moves, "hourly", checkpoint, epoch_writer(f"{out_dir}/hourly", _sum_deltas), "append",
-                  available_now)
+    current = raw.groupBy("id").agg(*[F.max_by(c, "ingested_at").alias(c) for c in ("Time", "Class")])
+    return _start(current, "hourly", checkpoint, epoch_writer(f"{out_dir}/hourly"), "update", available_now)
 
 
 def read_hourly_class_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = committed(spark, f"{out_dir}/hourly")
-    counts = deltas.groupBy("group").agg(
-        F.sum("delta").alias("n"), F.sum(F.when(F.col("cell") == "1", F.col("delta")).otherwise(0)).alias("n_fraud"),
-        F.sum(F.when(F.col("cell") == "0", F.col("delta")).otherwise(0)).alias("n_normal"),
-        F.sum(F.when(F.col("cell") == "null", F.col("delta")).otherwise(0)).alias("n_unlabelled"))
-    return counts.filter(F.col("n") > 0).select(
-        F.to_timestamp("group").alias("hour_start"), *[F.col(c).cast("long").alias(c)
-                                                       for c in ("n", "n_fraud", "n_normal", "n_unlabelled")])
-
-
-def start_model_confusion(log: DataFrame, labels: DataFrame, out_dir: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Per model, confusion cells of the latest score of each labelled transaction.
-
-    ``labels`` (id, Class) is static; the stream joins it without a shuffle of
-    the static side beyond its own partitioning.
-    """
+    """Per event hour, ids by current label."""
+    hour_start = event_time(F.floor(F.col("Time") / 3600) * 3600)
+    return latest_by_epoch(spark, f"{out_dir}/hourly", ["id"]).groupBy(hour_start.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("Class") == 1).alias("n_fraud"),
+        F.count_if(F.col("Class") == 0).alias("n_normal"), F.count_if(F.col("Class").isNull()).alias("n_unlabelled"))
+
+
+def start_model_confusion(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the prediction of each model's latest score of a transaction, for confusion counts."""
     use_rocksdb_state(log.sparkSession)
-    joined = log.join(labels, log["txn_id"] == labels["id"], "inner")
-    slim = joined.select("model_id", "txn_id", "scored_at",
-                         F.when(F.col("probs").isNotNull(),
-                                F.concat_ws(":", F.col("Class").cast("string"), argmax("probs").cast("string")))
-                         .alias("pair"))
-    moves = slim.groupBy("model_id", "txn_id").applyInPandasWithState(
-        _moves("scored_at", lambda r: r["model_id"], lambda r: r["pair"]), DELTA_SCHEMA, MOVE_STATE,
-        "append", GroupStateTimeout.NoTimeout)
-    return _start(moves, "confusion", checkpoint, epoch_writer(f"{out_dir}/confusion", _sum_deltas), "append",
-                  available_now)
+    predicted = F.when(F.col("probs").isNotNull(), argmax("probs"))
+    latest = log.select("model_id", "txn_id", "scored_at", predicted.alias("predicted")) \
+        .groupBy("model_id", "txn_id").agg(F.max_by("predicted", "scored_at").alias("predicted"))
+    return _start(latest, "confusion", checkpoint, epoch_writer(f"{out_dir}/confusion"), "update", available_now)
 
 
-def read_model_confusion(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = committed(spark, f"{out_dir}/confusion")
-    cells = deltas.groupBy("group", "cell").agg(F.sum("delta").alias("n"))
-    models = cells.groupBy("group").agg(F.sum("n").alias("_total")).filter(F.col("_total") > 0).select("group")
-    grid = models.select("group", F.explode(F.array(*[F.lit(f"{a}:{p}") for a in (0, 1) for p in (0, 1)])).alias("cell"))
-    dense = grid.join(cells, ["group", "cell"], "left").fillna(0, subset=["n"])
-    parts = F.split("cell", ":")
-    return dense.select(F.col("group").alias("model_id"), parts[0].cast("int").alias("actual"),
-                        parts[1].cast("int").alias("predicted"), F.col("n").cast("long").alias("n"))
+def read_model_confusion(spark: SparkSession, out_dir: str, labels: DataFrame) -> DataFrame:
+    """Per model, confusion cells over the transactions that ``labels`` (id, Class) knows now.
+
+    Labels join at reading time, so a score may arrive long before its label.
+    """
+    latest = latest_by_epoch(spark, f"{out_dir}/confusion", ["model_id", "txn_id"]).filter("predicted IS NOT NULL")
+    scored = latest.join(labels, latest["txn_id"] == labels["id"]).select("model_id", "Class", "predicted")
+    return M.confusion_matrix(scored, ["model_id"], "Class", "predicted", labels=(0, 1)).drop("row_pct")
 
 
 # ---------------------------------------------------------------------------

@@ -10,6 +10,7 @@ pass; bucket edges only affect balance.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,16 +71,20 @@ def random_rank(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str
 
 
 def value_bucket(c: str | Column, bits: int = 12) -> Column:
-    """A bucket index that is monotone in the value of a double column, with no pre-pass.
+    """A bucket index that never decreases as a double column grows, with no pre-pass.
 
-    Buckets are log-scaled: floor(2^bits * log2|x|), signed, with 0 for zero,
-    so values piled up near 0 or spread over many magnitudes still land in
-    many buckets. The JVM logarithm is semi-monotonic, so the bucket never
-    decreases as the value grows, which is all the running totals need.
-    NaN and NULL give NULL.
+    Buckets are log-scaled distances: from 0 up to one half, from 1 between one
+    half and 1, and from 0 again beyond. Probabilities piled up near either end
+    therefore land in many buckets. For values far from 0 that lie close
+    together, such as ids, pass their distance from the minimum. NaN and NULL
+    give NULL.
     """
     x = F.col(c) if isinstance(c, str) else c
-    offset = 1100 * (1 << bits)  # keeps the key positive for every finite double
-    key = F.floor(F.log2(F.abs(x)) * (1 << bits)) + offset + 1
+    steps = 1 << bits
+    size = F.least(F.abs(x), F.lit(sys.float_info.max))
+    # The smallest double is 2^-1074, and 1 - x is at least 2^-53 below 1.
+    key = (F.when(size <= 0.5, F.floor(F.log2(size) * steps))
+           .when(size < 1, -F.floor(F.log2(1 - size) * steps))
+           .otherwise(F.floor(F.log2(size) * steps) + 54 * steps)) + 1075 * steps
     return (F.when(F.isnan(x), F.lit(None)).when(x == 0, F.lit(0))
             .when(x > 0, key).otherwise(-key).cast("long"))

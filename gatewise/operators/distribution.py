@@ -3,8 +3,11 @@ densities, approximate quantiles and range drift."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,31 +73,32 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataF
 def kernel_density(df: DataFrame, columns: Sequence[str], grid: int = 200) -> DataFrame:
     """(column, point, x, density): Gaussian kernel density with Scott's bandwidth s n^(-1/5).
 
-    The grid runs from min - 3h to max + 3h. Distinct values are counted first,
-    so repeated values cost one kernel evaluation per grid point; each
-    (value, point) term is summed by a partially aggregated group-by.
+    The grid runs from min - 3h to max + 3h. Each task adds up the kernels of
+    its own rows, so only one sum per task, column and grid point is shuffled.
+    Columns with fewer than two values, or only equal ones, give no rows.
     """
-    columns = list(columns)
-    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"),
-                                                 nan_to_null(F.col(c).cast("double")).alias("v"))
-                                        for c in columns]))).filter(F.col("v").isNotNull())
-    stats = long.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
-                                       F.min("v").alias("lo"), F.max("v").alias("hi"))
-    stats = stats.filter((F.col("n") >= 2) & (F.col("s") > 0)) \
-        .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))) \
-        .withColumn("start", F.col("lo") - 3 * F.col("h")) \
-        .withColumn("step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / F.lit(float(grid - 1)))
-    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("c"))
-    # One row per column: adaptive execution broadcasts the statistics.
-    terms = counts.join(stats, "column").select(
-        "column", "n", "h", "start", "step", "c", "v", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
-    x = F.col("start") + F.col("point") * F.col("step")
-    z = (x - F.col("v")) / F.col("h")
-    terms = terms.withColumn("k", F.col("c") * F.exp(-0.5 * z * z))
-    norm = F.lit(1.0 / (2.0 * 3.141592653589793) ** 0.5)
-    return terms.groupBy("column", "point", "n", "h", "start", "step").agg(F.sum("k").alias("_s")).select(
-        "column", F.col("point").cast("int").alias("point"), (F.col("start") + F.col("point") * F.col("step")).alias("x"),
-        (F.col("_s") * norm / (F.col("n") * F.col("h"))).alias("density"))
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    stats = values.agg(*[F.struct(F.count(c).alias("n"), F.stddev_samp(c).alias("s"), F.min(c).alias("lo"),
+                                  F.max(c).alias("hi")).alias(c) for c in columns]).first()
+    fitted = {}
+    for c in columns:
+        n, s, lo, hi = stats[c]
+        if n >= 2 and s > 0:
+            h = s * n ** -0.2
+            fitted[c] = (n, h, np.linspace(lo - 3 * h, hi + 3 * h, grid))
+
+    def kernel_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {c: np.zeros(grid) for c in fitted}
+        for batch in batches:
+            for c, (_, h, x) in fitted.items():
+                z = (x[:, None] - batch[c].dropna().to_numpy()) / h
+                sums[c] += np.exp(-0.5 * z * z).sum(axis=1)
+        for c, (n, h, x) in fitted.items():
+            yield pd.DataFrame({"column": c, "point": np.arange(grid), "x": x,
+                                "density": sums[c] / (n * h * math.sqrt(2 * math.pi))})
+
+    parts = values.mapInPandas(kernel_sums, "column string, point int, x double, density double")
+    return parts.groupBy("column", "point", "x").agg(F.sum("density").alias("density"))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from gatewise.functions.columns import ratio
 from gatewise.functions.ordering import running_totals, value_bucket
+from gatewise.session import stored
 
 SWEEP_STEPS = 100  # thresholds k / 100 for k = 1 .. 99
-APPROX_AUC_BINS = 1 << 20
 
 
 # ---------------------------------------------------------------------------
@@ -138,7 +138,7 @@ def binary_counts(df: DataFrame, by: Sequence[str], y: str = "y", pred: str = "p
 def classification_report(df: DataFrame, by: Sequence[str], y: str = "y", pred: str = "pred") -> DataFrame:
     """Rows per class (named by decimal value), then accuracy, macro avg and weighted avg."""
     by = list(by)
-    stats = class_stats(confusion_counts(df, by, y, pred), by).persist()
+    stats = stored(class_stats(confusion_counts(df, by, y, pred), by), "class-stats")
     per_class = stats.select(*by, F.col("cls").cast("string").alias("row"), "precision", "recall", "f1",
                              F.col("support").cast("long").alias("support"))
     avg = averaged_from_stats(stats, by)
@@ -265,7 +265,7 @@ def roc_curve(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "scor
     counts equal those of the next candidate.
     """
     by = list(by)
-    counts = score_counts(df, by, y, score).persist()
+    counts = stored(score_counts(df, by, y, score), "score-counts")
     totals = _class_totals(counts, by).filter((F.col("P") > 0) & (F.col("N") > 0))
     ranked = _with_next_counts(_descending_totals(counts, by), by)
     keep = (F.col("_next").isNull() | (F.col("_next.pos") != F.col("pos")) | (F.col("_next.neg") != F.col("neg")))
@@ -287,7 +287,7 @@ def pr_curve(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score
     point with no threshold, precision 1 and recall 0.
     """
     by = list(by)
-    counts = score_counts(df, by, y, score).withColumn("_one", F.lit(1).cast("long")).persist()
+    counts = stored(score_counts(df, by, y, score), "score-counts").withColumn("_one", F.lit(1).cast("long"))
     totals = _class_totals(counts, by).filter((F.col("P") > 0) & (F.col("N") > 0))
     ranked = _descending_totals(counts, by, ["_one"])
     points = ranked.join(totals, by, "inner").select(
@@ -299,18 +299,17 @@ def pr_curve(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score
     return points.unionByName(end)
 
 
-def approx_roc_auc(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score",
-                   bins: int = APPROX_AUC_BINS) -> DataFrame:
-    """ROC-AUC from fixed-width score bins on [0, 1]; pairs in one bin count half.
+def approx_roc_auc(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
+    """ROC-AUC from log-scaled score buckets; pairs in one bucket count half.
 
-    One aggregation to at most ``bins`` rows per group replaces the distinct
-    score ranking; the error is at most half the share of mixed pairs that
-    share a bin. Only groups with both labels are returned.
+    One aggregation to a bounded number of buckets per group replaces the
+    distinct score ranking. Buckets narrow towards 0 and 1, where classifiers
+    pile up their scores; the error is at most half the share of mixed pairs
+    that share a bucket. Only groups with both labels are returned.
     """
     by = list(by)
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("long")
-    hist = (df.filter(F.col(score).isNotNull())
-            .groupBy(*by, b.alias("_bin"))
+    hist = (df.filter(F.col(score).isNotNull() & ~F.isnan(score))
+            .groupBy(*by, value_bucket(score).alias("_bin"))
             .agg(F.count_if(F.col(y) == 1).alias("pos"), F.count_if(F.col(y) == 0).alias("neg")))
     w = Window.partitionBy(*by).orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, 0)
     ranked = hist.withColumn("cum_neg", F.sum("neg").over(w))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from gatewise.functions.columns import is_missing, nan_to_null, type_class
 from gatewise.functions.ordering import value_bucket
+from gatewise.session import stored
 
 
 class EmptyInputError(ValueError):
@@ -176,11 +177,15 @@ def exact_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
     """(column, n, q<i>...) exact quantiles with linear interpolation at position q (n - 1).
 
     ``counts`` is a :func:`value_counts` table. Distinct values fall into
-    ordered buckets (:func:`value_bucket`); per-bucket totals and their running
+    ordered buckets of their distance from the column's minimum
+    (:func:`value_bucket`), which also spreads large ids; per-bucket totals and their running
     offsets locate the few buckets that hold the wanted ranks, and only the
     values of those buckets are sorted. No column is sorted as a whole.
     """
-    bucketed = counts.withColumn("_vb", value_bucket("value"))
+    lowest = counts.filter(F.abs("value") < float("inf")).groupBy("column").agg(F.min("value").alias("_low"))
+    # One row per column, so the broadcast stays small however many rows there are.
+    bucketed = counts.join(F.broadcast(lowest), "column", "left") \
+        .withColumn("_vb", value_bucket(F.col("value") - F.coalesce("_low", F.lit(0.0)))).drop("_low")
     totals = bucketed.groupBy("column", "_vb").agg(F.sum("c").alias("_tot"))
     before = Window.partitionBy("column").orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("column", "_vb", "_tot", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
@@ -218,7 +223,7 @@ def summarize_counts(counts: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.7
     Mean and variance are summed over values shifted by the column minimum,
     so large identifiers keep their digits and the squares do not cancel.
     """
-    counts = counts.persist()
+    counts = stored(counts, "value-counts")
     first = counts.groupBy("column").agg(
         F.sum("c").alias("count"), F.count(F.lit(1)).alias("n_unique"),
         F.min("value").alias("min"), F.max("value").alias("max"))

@@ -92,10 +92,29 @@ def label_corrections(txns: DataFrame) -> DataFrame:
         "versions")
 
 
-def merge_scores(score_log: DataFrame, txns: DataFrame) -> DataFrame:
-    """One row per (model_id, txn_id): latest attempt, attempt count and whether the transaction exists."""
+def merge_scores(score_log: DataFrame, txns: DataFrame, delivery: str = "first") -> DataFrame:
+    """One row per (model_id, txn_id): latest attempt, attempt count, whether the transaction exists, and ``deliveries``."""
     last = latest_scores(score_log)
     ids = txns.select("id").distinct().withColumn("known_txn", F.lit(True))
     return (last.join(ids, last["txn_id"] == ids["id"], "left")
             .select("model_id", "txn_id", "scored_at", "probs", F.get("probs", 1).alias("prob1"), "attempts",
-                    F.coalesce("known_txn", F.lit(False)).alias("known_txn")))
+                    F.coalesce("known_txn", F.lit(False)).alias("known_txn"), F.array(F.lit(delivery)).alias("deliveries")))
+
+
+def merge_later_scores(clean: DataFrame, score_log: DataFrame, txns: DataFrame, delivery: str) -> DataFrame:
+    """Merge a later delivery of the score log into a clean score table.
+
+    The latest ``scored_at`` wins and attempts add up. Pairs without new rows,
+    and pairs that have already taken this ``delivery``, stay as they are.
+    """
+    fresh = merge_scores(score_log, txns, delivery)
+    both = clean.alias("old").join(fresh.alias("new"), ["model_id", "txn_id"], "full")
+    old, new = (lambda c: F.col(f"old.{c}")), (lambda c: F.col(f"new.{c}"))
+    adds = new("attempts").isNotNull() & ~F.coalesce(F.array_contains(old("deliveries"), delivery), F.lit(False))
+    newer = adds & (old("scored_at").isNull() | (new("scored_at") > old("scored_at")))
+    none = F.array().cast("array<string>")
+    return both.select(
+        "model_id", "txn_id", *[F.when(newer, new(c)).otherwise(old(c)).alias(c) for c in ("scored_at", "probs", "prob1")],
+        (F.coalesce(old("attempts"), F.lit(0)) + F.when(adds, new("attempts")).otherwise(0)).alias("attempts"),
+        F.when(adds, new("known_txn")).otherwise(old("known_txn")).alias("known_txn"),
+        F.concat(F.coalesce(old("deliveries"), none), F.when(adds, new("deliveries")).otherwise(none)).alias("deliveries"))

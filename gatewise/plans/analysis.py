@@ -9,6 +9,7 @@ from gatewise import LABEL, MODEL_FEATURES
 from gatewise.functions.columns import event_day
 from gatewise.operators import correlation as C
 from gatewise.operators import distribution as D
+from gatewise.session import stored
 from gatewise.sources.tables import current_transactions, labelled_transactions, read_table
 
 # Numeric transaction columns in table order, identifiers excluded.
@@ -20,8 +21,13 @@ def _current(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFram
     return current_transactions(read_table(spark, base_dir, "card_txns"), columns)
 
 
+def _stored(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Current transactions written once, for statistics that read them twice."""
+    return stored(_current(spark, base_dir, columns), "current-transactions")
+
+
 def _corr(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.correlation_matrix(_current(spark, base_dir, ANALYSIS_COLUMNS), ANALYSIS_COLUMNS)
+    return C.correlation_matrix(_stored(spark, base_dir, ANALYSIS_COLUMNS), ANALYSIS_COLUMNS)
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,17 +63,17 @@ def rank_features_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """20-bin equal-width histograms of the model features."""
-    return D.histograms(_current(spark, base_dir, MODEL_FEATURES), MODEL_FEATURES, 20)
+    return D.histograms(_stored(spark, base_dir, MODEL_FEATURES), MODEL_FEATURES, 20)
 
 
 def pair_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """20 x 20 bin counts of every model-feature pair."""
-    return D.pair_density(_current(spark, base_dir, MODEL_FEATURES), MODEL_FEATURES, 20)
+    return D.pair_density(_stored(spark, base_dir, MODEL_FEATURES), MODEL_FEATURES, 20)
 
 
 def feature_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel densities of the model features on 200-point grids."""
-    return D.kernel_density(_current(spark, base_dir, MODEL_FEATURES), MODEL_FEATURES, 200)
+    return D.kernel_density(_stored(spark, base_dir, MODEL_FEATURES), MODEL_FEATURES, 200)
 
 
 def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

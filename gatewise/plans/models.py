@@ -10,6 +10,7 @@ from gatewise.operators import metrics as M
 from gatewise.operators import network as N
 from gatewise.operators import prepare as R
 from gatewise.plans.monitoring import evaluation_record
+from gatewise.session import stored
 from gatewise.sources.bundles import load_bundles
 from gatewise.sources.runs import write_outputs
 from gatewise.sources.tables import current_transactions, labelled_transactions, read_table
@@ -35,13 +36,14 @@ def feature_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Norm kind, widths and consistency flags of every saved bundle."""
-    return N.bundle_report(read_table(spark, base_dir, "model_bundles"), read_table(spark, base_dir, "model_weights"))
+    """Norm kind, widths and consistency flags of every saved bundle, written as a table."""
+    return stored(N.bundle_report(read_table(spark, base_dir, "model_bundles"),
+                                  read_table(spark, base_dir, "model_weights")), "bundle-report")
 
 
 def save_checked_bundles(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Persist bundles whose tensors fit their features, with the report, for scoring jobs to load."""
-    report = check_model_bundle(spark, base_dir).persist()
+    report = check_model_bundle(spark, base_dir)
     ok = report.filter("width_ok AND shapes_ok").select("model_id")
     read_table(spark, base_dir, "model_bundles").join(ok, "model_id", "left_semi") \
         .write.mode("errorifexists").parquet(f"{out_dir}/model_bundles.parquet")
@@ -52,10 +54,10 @@ def save_checked_bundles(spark: SparkSession, base_dir: str, out_dir: str) -> Da
 
 
 def score_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logits, probabilities and prediction of every current transaction under every saved model."""
+    """Logits, probabilities and prediction of every current transaction under every saved model, written as a table."""
     bundles = load_bundles(spark, base_dir)
     cur = current_transactions(read_table(spark, base_dir, "card_txns"), _features(bundles))
-    return N.score(cur, list(bundles.values()))
+    return stored(N.score(cur, list(bundles.values())), "scored-transactions")
 
 
 def _scored_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,17 +67,17 @@ def _scored_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Evaluation record of every saved model over labelled current transactions."""
-    scored = _scored_labelled(spark, base_dir).persist()
+    """Evaluation record of every saved model over labelled current transactions, written as a table."""
+    scored = stored(_scored_labelled(spark, base_dir), "scored")
     skipped = scored.groupBy("model_id").agg(F.count_if(F.col("prob1").isNull()).alias("n_skipped"))
     kept = scored.filter(F.col("prob1").isNotNull()).select(
         "model_id", F.col("id").alias("txn_id"), F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"),
         F.col("prob0").alias("p0"), F.col("prob1").alias("p1"))
     record = evaluation_record(kept, ["model_id"])
     cols = record.columns
-    return record.join(skipped, "model_id", "right").select(
+    return stored(record.join(skipped, "model_id", "right").select(
         "model_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "n_skipped",
-        *[c for c in cols if c not in ("model_id", "n")])
+        *[c for c in cols if c not in ("model_id", "n")]), "model-evaluation")
 
 
 def evaluate_sample(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_MODEL,
@@ -83,7 +85,7 @@ def evaluate_sample(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_M
     """Spot-check evaluation of one model on an exact stratified sample: sample sizes, confusion counts, class-1 metrics."""
     bundle = load_bundles(spark, base_dir, [model_id])[model_id]
     cur = current_transactions(read_table(spark, base_dir, "card_txns"), [LABEL, *bundle.feature_names])
-    sample = R.stratified_sample(cur, LABEL, "id", fraction, seed).persist()
+    sample = stored(R.stratified_sample(cur, LABEL, "id", fraction, seed), "sample")
     sizes = sample.agg(F.count_if(F.col(LABEL) == 0).alias("n_neg_sampled"),
                        F.count_if(F.col(LABEL) == 1).alias("n_pos_sampled"))
     scored = N.score(sample, [bundle], extra=[LABEL]).filter(F.col("prob1").isNotNull()) \
@@ -148,7 +150,7 @@ def sample_reports(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_MO
     """Class distribution and classification report of the spot-check sample."""
     bundle = load_bundles(spark, base_dir, [model_id])[model_id]
     cur = current_transactions(read_table(spark, base_dir, "card_txns"), [LABEL, *bundle.feature_names])
-    sample = R.stratified_sample(cur, LABEL, "id", fraction, seed).persist()
+    sample = stored(R.stratified_sample(cur, LABEL, "id", fraction, seed), "sample")
     scored = N.score(sample, [bundle], extra=[LABEL]).filter(F.col("prob1").isNotNull()) \
         .select("model_id", F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"))
     return R.class_distribution(sample, LABEL), M.classification_report(scored, ["model_id"])

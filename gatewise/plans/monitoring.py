@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gatewise.functions.columns import event_day, utc_day
 from gatewise.operators import metrics as M
+from gatewise.operators.transactions import merge_scores
+from gatewise.session import stored
 from gatewise.sources.tables import latest_scores, read_table, scored_set
 
 MODEL = ["model_id"]
@@ -95,10 +97,10 @@ def evaluation_record(scored: DataFrame, by: list[str]) -> DataFrame:
     Both probability columns are ranked in one pass and swept in one pass;
     the detected column's results are then picked per group.
     """
-    scored = scored.persist()
+    scored = stored(scored.select(*by, "y", "pred", "p0", "p1"), "scored")
     avg = M.averaged_from_stats(M.class_stats(M.confusion_counts(scored, by), by), by)
-    long = M.probability_columns(scored, by).persist()
-    picked = M.pick_positive(M.ranking_summary(long, [*by, "_col"], "y", "score"), by).persist()
+    long = M.probability_columns(scored, by)
+    picked = stored(M.pick_positive(M.ranking_summary(long, [*by, "_col"], "y", "score"), by), "ranking")
     sweep = M.threshold_sweep(long, [*by, "_col"], score="score") \
         .join(picked.select(*by, F.col("pos_index").alias("_col")), [*by, "_col"], "inner")
     best = _rename_best(M.best_threshold(sweep, by), by)
@@ -120,22 +122,23 @@ def _rename_best(best: DataFrame, by: list[str]) -> DataFrame:
 
 
 def evaluate_score_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-model evaluation record over logged scores and current labels."""
-    return evaluation_record(load_scored(spark, base_dir), MODEL)
+    """Per-model evaluation record over logged scores and current labels, written as a table."""
+    return stored(evaluation_record(load_scored(spark, base_dir), MODEL), "score-log-evaluation")
 
 
 def prediction_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-row predictions with the positive-column probability and the
-    prediction at the model's best threshold."""
-    scored = load_scored(spark, base_dir).persist()
+    prediction at the model's best threshold, written as a table."""
+    scored = stored(load_scored(spark, base_dir).drop("probs"), "scored")
     cols = M.positive_column(scored, MODEL).select("model_id", "pos_index")
     with_pos = scored.join(cols, MODEL, "inner") \
         .withColumn("prob_pos", F.when(F.col("pos_index") == 0, F.col("p0")).otherwise(F.col("p1")))
     best = M.best_threshold(M.threshold_sweep(with_pos, MODEL, score="prob_pos"), MODEL) \
         .select("model_id", F.col("threshold").alias("_t"))
-    return with_pos.join(best, MODEL, "left").select(
+    predictions = with_pos.join(best, MODEL, "left").select(
         "model_id", "txn_id", F.col("y").alias("y_true"), F.col("pred").alias("y_pred"), "prob_pos",
         F.when(F.col("_t").isNotNull(), (F.col("prob_pos") >= F.col("_t")).cast("int")).alias("y_pred_at_best"))
+    return stored(predictions, "predictions")
 
 
 def metrics_by_merchant(spark: SparkSession, base_dir: str, model_id: str = MAIN_MODEL) -> DataFrame:
@@ -145,7 +148,7 @@ def metrics_by_merchant(spark: SparkSession, base_dir: str, model_id: str = MAIN
     partially aggregated group-by or a bucketed ranking, so that merchant is
     never handled by a single task.
     """
-    scored = load_scored(spark, base_dir, ("merchant_id",)).filter(F.col("model_id") == model_id).persist()
+    scored = stored(load_scored(spark, base_dir, ("merchant_id",)).filter(F.col("model_id") == model_id), "scored")
     by = ["merchant_id"]
     base = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 1).alias("n_fraud"),
                                    (F.count_if(F.col("y") == F.col("pred")) / F.count(F.lit(1))).alias("accuracy"))
@@ -155,7 +158,7 @@ def metrics_by_merchant(spark: SparkSession, base_dir: str, model_id: str = MAIN
 
 def daily_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model and event day: volume, fraud rate, accuracy, ROC-AUC and mean fraud probability."""
-    scored = load_scored(spark, base_dir, ("Time",)).withColumn("day", event_day("Time")).persist()
+    scored = stored(load_scored(spark, base_dir, ("Time",)).withColumn("day", event_day("Time")), "scored")
     by = ["model_id", "day"]
     base = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -177,15 +180,24 @@ def score_distribution_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_score_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean score table: one row per model and transaction, the latest attempt winning."""
-    from gatewise.operators.transactions import merge_scores
-    return merge_scores(read_table(spark, base_dir, "score_log"), read_table(spark, base_dir, "card_txns"))
+    """Clean score table: one row per model and transaction, the latest attempt winning.
+
+    Written as a table, beside a count per model of scores whose transaction is
+    unknown. Later deliveries merge with :func:`gatewise.operators.transactions.merge_later_scores`.
+    """
+    clean = stored(merge_scores(read_table(spark, base_dir, "score_log"), read_table(spark, base_dir, "card_txns")),
+                   "clean-scores")
+    stored(clean.filter(~F.col("known_txn")).groupBy("model_id").count(), "unknown-transactions")
+    return clean.drop("deliveries")
 
 
 def write_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
     """Write the score-log evaluation record per model, the sweep and the per-row predictions of one run."""
     from gatewise.sources.runs import write_outputs
     scored = load_scored(spark, base_dir).checkpoint()
-    return write_outputs({"evaluation": evaluation_record(scored, MODEL),
-                          "threshold_sweep": M.threshold_sweep(scored, MODEL, score="p1"),
+    record = evaluation_record(scored, MODEL)
+    columns = record.select("model_id", F.col("pos_index").alias("_col"))
+    sweep = M.threshold_sweep(M.probability_columns(scored, MODEL), [*MODEL, "_col"], score="score") \
+        .join(columns, [*MODEL, "_col"]).drop("_col")
+    return write_outputs({"evaluation": record, "threshold_sweep": sweep,
                           "predictions": prediction_table(spark, base_dir)}, out_dir, run_id)

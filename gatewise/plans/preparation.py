@@ -11,6 +11,7 @@ from gatewise import LABEL, MODEL_FEATURES
 from gatewise.operators import prepare as R
 from gatewise.operators.transactions import label_corrections as _label_corrections
 from gatewise.operators.transactions import upsert_transactions as _upsert
+from gatewise.session import new_folder, stored
 from gatewise.sources.bundles import load_bundles
 from gatewise.sources.tables import current_transactions, labelled_transactions, read_table
 
@@ -25,8 +26,9 @@ def _txns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_scaler(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Min and max of each model feature over labelled current transactions."""
-    return R.fit_minmax(labelled_transactions(_txns(spark, base_dir), MODEL_FEATURES), MODEL_FEATURES)
+    """Min and max of each model feature over labelled current transactions, written as a table."""
+    labelled = labelled_transactions(_txns(spark, base_dir), MODEL_FEATURES)
+    return stored(R.fit_minmax(labelled, MODEL_FEATURES), "scaler")
 
 
 def feature_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,14 +52,13 @@ def apply_scaler(spark: SparkSession, base_dir: str, model_id: str = "gru_ln_h16
     stored = {f: (lo, hi) for f, lo, hi in bundle.scaler}
     scaler = [(f, *stored.get(f, (None, None))) for f in MODEL_FEATURES]
     cur = current_transactions(_txns(spark, base_dir), [*MODEL_FEATURES, LABEL])
-    scaled = R.apply_minmax(cur, scaler, keep=["id"])
-    return scaled.join(cur.select("id", LABEL), "id")
+    return R.apply_minmax(cur, scaler, keep=["id", LABEL]).select("id", *MODEL_FEATURES, LABEL)
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train, validation or test for each labelled current transaction, exact per-class sizes."""
+    """Train, validation or test for each labelled current transaction, exact per-class sizes; written as a table."""
     labelled = labelled_transactions(_txns(spark, base_dir)).select("id", LABEL)
-    return R.stratified_split(labelled, LABEL, "id", RATIOS, SEED).select("id", LABEL, "split")
+    return stored(R.stratified_split(labelled, LABEL, "id", RATIOS, SEED).select("id", LABEL, "split"), "split")
 
 
 def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,8 +79,14 @@ def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scaled model features of labelled current transactions with an exact 70/15/15 split."""
-    return prepared_table(_txns(spark, base_dir))[0]
+    """Scaled model features of labelled current transactions with an exact 70/15/15 split.
+
+    The processed table, the split folders and the scaler are written to a new
+    folder of the shared one; the rows returned are read from there.
+    """
+    out = new_folder(spark, "prepared")
+    write_prepared(spark, _txns(spark, base_dir), out)
+    return spark.read.parquet(f"{out}/processed")
 
 
 def prepared_table(txns: DataFrame, features: list[str] = MODEL_FEATURES, label: str = LABEL,
@@ -96,7 +103,7 @@ def prepared_table(txns: DataFrame, features: list[str] = MODEL_FEATURES, label:
     missing = [f for f in features if f not in txns.columns]
     if missing:
         log.warning("skipping absent features: %s", missing)
-    labelled = labelled_transactions(txns, present).persist()
+    labelled = stored(labelled_transactions(txns, present), "labelled")
     scaler = [(r["feature"], r["min"], r["max"]) for r in R.fit_minmax(labelled, present).collect()]
     order = {f: i for i, f in enumerate(present)}
     scaler.sort(key=lambda t: order[t[0]])
@@ -114,8 +121,8 @@ def write_prepared(spark: SparkSession, txns: DataFrame, out_dir: str) -> DataFr
     with the input total.
     """
     table, scaler = prepared_table(txns)
-    table = table.persist()
     table.write.mode("errorifexists").parquet(f"{out_dir}/processed")
+    table = spark.read.parquet(f"{out_dir}/processed")
     table.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/splits")
     spark.createDataFrame(scaler, "feature string, min double, max double") \
         .write.mode("errorifexists").parquet(f"{out_dir}/scaler")

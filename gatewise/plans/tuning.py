@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewise.operators import trials as T
+from gatewise.session import stored
 from gatewise.sources.runs import append_records, read_records
 from gatewise.sources.tables import read_table
 
@@ -14,8 +15,8 @@ def _trials(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def consolidate_trial_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One flat row per study and trial."""
-    return T.consolidate(_trials(spark, base_dir))
+    """One flat row per study and trial, written as a table."""
+    return stored(T.consolidate(_trials(spark, base_dir)), "trial-records")
 
 
 def rank_trials(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,8 +30,8 @@ def parameter_effects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def study_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One line per tuning study."""
-    return T.study_summary(_trials(spark, base_dir))
+    """One line per tuning study, written as a table."""
+    return stored(T.study_summary(_trials(spark, base_dir)), "study-summary")
 
 
 def trial_loss_curves(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewise.operators import network as N
+from gatewise.session import stored
 from gatewise.sources import csv_uploads as U
 from gatewise.sources.bundles import load_bundles
 from gatewise.sources.tables import read_table
@@ -18,8 +19,8 @@ def _uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed transaction rows of every good upload line."""
-    return U.load_uploads(_uploads(spark, base_dir))[0]
+    """Typed transaction rows of every good upload line, written as a table."""
+    return stored(U.load_uploads(_uploads(spark, base_dir))[0], "parsed-uploads")
 
 
 def upload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

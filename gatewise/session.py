@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -59,8 +62,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Later plans start from the files: nothing before them runs again, not even
-    when executors are lost.
+    when executors are lost. The path goes to the log.
     """
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
+    log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,8 +9,10 @@ from gatewise.functions.columns import event_day, utc_day
 from gatewise.operators import transactions as X
 from gatewise.operators.distribution import range_drift
 from gatewise.operators.profile import distinct_counts, profile
+from gatewise.sources.bundles import load_bundles
 from gatewise.sources.csv_uploads import load_uploads
 from gatewise.sources.tables import current_transactions
+from gatewise.streaming import pipelines
 from gatewise.streaming.pipelines import committed, epoch_writer
 
 
@@ -87,3 +89,51 @@ def test_days_are_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.event == row.time == datetime.date(2026, 3, 1)
+
+
+def scores(spark, *rows):
+    """Made-up score-log rows (transaction, minute, fraud probability) of model m."""
+    return spark.createDataFrame([("m", t, datetime.datetime(2026, 3, 1, 0, at), None if p is None else [1 - p, p])
+                                  for t, at, p in rows], "model_id string, txn_id long, scored_at timestamp, probs array<double>")
+
+
+def test_later_scores_merge_once(spark):
+    txns = spark.range(1, 3)
+    clean = X.merge_scores(scores(spark, (1, 5, 0.5), (2, 1, 0.25)), txns)
+    later = scores(spark, (1, 3, 0.75), (1, 6, None), (9, 1, 0.5))
+    once = X.merge_later_scores(clean, later, txns, "second")
+    twice = X.merge_later_scores(once, later, txns, "second")
+    got = {r.txn_id: (r.scored_at.minute, r.prob1, r.attempts, r.known_txn) for r in twice.collect()}
+    assert got == {1: (6, None, 3, True), 2: (1, 0.25, 1, True), 9: (1, 0.5, 1, False)}
+
+
+def run_stream(spark, batches, folder, start):
+    """Deliver ``batches`` one after the other to a stream that stops in between."""
+    for i, batch in enumerate(batches):
+        batch.write.parquet(f"{folder}/in/{i}")
+        source = spark.readStream.schema(batch.schema).option("recursiveFileLookup", "true").parquet(f"{folder}/in")
+        start(source, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return f"{folder}/out"
+
+
+def test_a_score_may_arrive_before_its_label(spark, tmp_path):
+    out = run_stream(spark, [scores(spark, (1, 5, 0.9), (2, 5, 0.9)), scores(spark, (1, 4, 0.1), (2, 6, 0.1))],
+                     tmp_path, pipelines.start_model_confusion)
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "id long, Class int")
+    cells = {(r.actual, r.predicted): r.n for r in pipelines.read_model_confusion(spark, out, labels).collect()}
+    assert cells == {(0, 0): 0, (0, 1): 0, (1, 0): 1, (1, 1): 1}
+    assert pipelines.read_model_confusion(spark, out, labels.limit(0)).count() == 0
+
+
+def test_only_first_versions_are_scored(spark, small_dir, tmp_path):
+    bundles = list(load_bundles(spark, small_dir).values())
+    features = sorted({f for b in bundles for f in b.feature_names})
+
+    def versions(*rows):
+        return spark.createDataFrame([(i, datetime.datetime(2026, 3, day)) for i, day in rows], "id long, ingested_at timestamp") \
+            .select("*", *[F.lit(0.5).alias(f) for f in features])
+
+    out = run_stream(spark, [versions((1, 3), (1, 2)), versions((1, 1), (2, 4))], tmp_path,
+                     lambda source, out, checkpoint: pipelines.start_first_scoring(source, bundles, out, checkpoint))
+    got = sorted((r.id, r.scored_from.day) for r in pipelines.read_first_scores(spark, out).collect())
+    assert got == sorted([(1, 2), (2, 4)] * len(bundles))

@@ -259,16 +259,17 @@ def _with_next_counts(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_curve(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
     """ROC points (by..., point, threshold, fpr, tpr).
 
-    Candidates are the origin and one point per distinct score, high to low.
-    An interior candidate is dropped when the second differences of both the
-    false and the true positive counts around it are 0, i.e. when its own
-    counts equal those of the next candidate.
+    After the origin comes one point per distinct score, high to low. A score
+    between the highest and the lowest is dropped when the second differences
+    of both the false and the true positive counts around it are 0, i.e. when
+    its own counts equal those of the next score.
     """
     by = list(by)
     counts = stored(score_counts(df, by, y, score), "score-counts")
     totals = _class_totals(counts, by).filter((F.col("P") > 0) & (F.col("N") > 0))
     ranked = _with_next_counts(_descending_totals(counts, by), by)
-    keep = (F.col("_next").isNull() | (F.col("_next.pos") != F.col("pos")) | (F.col("_next.neg") != F.col("neg")))
+    highest = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
+    keep = (highest | F.col("_next").isNull() | (F.col("_next.pos") != F.col("pos")) | (F.col("_next.neg") != F.col("neg")))
     kept = ranked.withColumn("_keep", keep.cast("long"))
     numbered = running_totals(kept, by, "_sb", ["score"], ["_keep"], descending=True, prefix="_n")
     points = (numbered.filter(F.col("_keep") == 1)
@@ -361,16 +362,19 @@ def threshold_sweep(df: DataFrame, by: Sequence[str], y: str = "y", score: str =
     down = Window.partitionBy(*by).orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
     full = dense.select(*by, "P", "N", "k", F.sum("pos").over(down).alias("tp"),
                         F.sum("neg").over(down).alias("fp")).filter(F.col("k") >= 1)
-    tp, fp = F.col("tp"), F.col("fp")
-    fn, tn = F.col("P") - tp, F.col("N") - fp
-    n = F.col("P") + F.col("N")
-    p1, r1 = ratio(tp, tp + fp), ratio(tp, F.col("P"))
-    p0, r0 = ratio(tn, tn + fn), ratio(tn, F.col("N"))
+    return full.select(*by, (F.col("k") / F.lit(float(SWEEP_STEPS))).alias("threshold"), *threshold_quality())
+
+
+def threshold_quality() -> list[F.Column]:
+    """Weighted F1, class-1 precision and recall, and accuracy from the columns tp, fp, P and N."""
+    tp, fp, pos, neg = F.col("tp"), F.col("fp"), F.col("P"), F.col("N")
+    fn, tn = pos - tp, neg - fp
+    p1, r1 = ratio(tp, tp + fp), ratio(tp, pos)
+    p0, r0 = ratio(tn, tn + fn), ratio(tn, neg)
     f1_1 = ratio(2 * p1 * r1, p1 + r1)
     f1_0 = ratio(2 * p0 * r0, p0 + r0)
-    return full.select(*by, (F.col("k") / F.lit(float(SWEEP_STEPS))).alias("threshold"),
-                       ((f1_1 * F.col("P") + f1_0 * F.col("N")) / n).alias("f1_weighted"),
-                       p1.alias("precision"), r1.alias("recall"), ((tp + tn) / n).alias("accuracy"))
+    return [((f1_1 * pos + f1_0 * neg) / (pos + neg)).alias("f1_weighted"), p1.alias("precision"), r1.alias("recall"),
+            ((tp + tn) / (pos + neg)).alias("accuracy")]
 
 
 def best_threshold(sweep: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatewise.functions.ordering import running_totals, value_bucket
+from gatewise.session import stored
 from gatewise.sources.bundles import ModelBundle
 
 EPS = 1e-5
@@ -195,16 +197,40 @@ def bundle_report(bundles: DataFrame, weights: DataFrame) -> DataFrame:
         F.coalesce("shapes_ok", F.lit(False)).alias("shapes_ok"))
 
 
+def row_loss(y: str) -> F.Column:
+    """Negative log-likelihood of the label ``y`` under the columns logit0 and logit1."""
+    mx = F.greatest("logit0", "logit1")
+    lse = mx + F.log(F.exp(F.col("logit0") - mx) + F.exp(F.col("logit1") - mx))
+    return lse - F.when(F.col(y) == 1, F.col("logit1")).otherwise(F.col("logit0"))
+
+
+def batch_loss(scored: DataFrame, by: Sequence[str], y: str = "y", key: str = "id", batch: int = 64) -> DataFrame:
+    """(by..., n, n_batches, loss): the plain mean of class-weighted losses over batches in ascending ``key`` order.
+
+    Class weights are balanced over all rows of a group, not per batch; a short
+    last batch counts like any other. Rows without logits are left out.
+    """
+    by = list(by)
+    rows = stored(scored.filter(F.col("logit0").isNotNull() & F.col("logit1").isNotNull())
+                  .select(*by, key, F.col(y).alias("_y"), row_loss(y).alias("_nll"), F.lit(1).cast("long").alias("_one")),
+                  "row-losses")
+    lowest = rows.agg(F.min(key)).first()[0] or 0
+    # Distances from the lowest key spread over many buckets, so no task orders a whole group.
+    placed = running_totals(rows.withColumn("_bucket", value_bucket(F.col(key).cast("double") - float(lowest))),
+                            by, "_bucket", [key], ["_one"], prefix="_at")
+    weights = rows.groupBy(*by, "_y").agg((1 / F.count(F.lit(1))).alias("_weight"))  # up to a factor that cancels out
+    batches = placed.join(weights, [*by, "_y"]).groupBy(*by, F.floor((F.col("_at_one") - 1) / batch).alias("_batch")).agg(
+        F.count(F.lit(1)).alias("_n"), (F.sum(F.col("_weight") * F.col("_nll")) / F.sum("_weight")).alias("_loss"))
+    return batches.groupBy(*by).agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("n_batches"), F.avg("_loss").alias("loss"))
+
+
 def cross_entropy(scored: DataFrame, by: Sequence[str], y: str = "y") -> DataFrame:
     """(by..., n, loss_weighted, loss_mean) with balanced class weights n / (C n_c).
 
     Per row nll = log(sum exp(logits)) - logit_y. With balanced weights the
     weighted loss equals the mean over classes of each class's mean nll.
     """
-    by = list(by)
-    mx = F.greatest("logit0", "logit1")
-    lse = mx + F.log(F.exp(F.col("logit0") - mx) + F.exp(F.col("logit1") - mx))
-    nll = lse - F.when(F.col(y) == 1, F.col("logit1")).otherwise(F.col("logit0"))
+    by, nll = list(by), row_loss(y)
     per_class = scored.filter(F.col("logit0").isNotNull() & F.col("logit1").isNotNull()) \
         .groupBy(*by, y).agg(F.count(F.lit(1)).alias("n_c"), F.sum(nll).alias("s_c"))
     return per_class.groupBy(*by).agg(

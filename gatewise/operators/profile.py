@@ -97,15 +97,19 @@ def table_overview(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "metric string, value bigint")
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """(column, missing, pct) for columns with at least one missing cell."""
-    fields = df.schema.fields
+def missing_counts(df: DataFrame, kind: str | None = None) -> DataFrame:
+    """(column, type_class, missing, pct) for columns with at least one missing cell.
+
+    ``kind`` limits the count to one type class: numeric, categorical, datetime or other.
+    """
+    fields = [f for f in df.schema.fields if kind in (None, type_class(f.dataType))]
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count_if(is_missing(f.name, f.dataType)).alias(f.name) for f in fields])
-    long = wide.select("_rows", F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"),
-                                                            F.col(f"`{f.name}`").alias("missing")) for f in fields])))
+    long = wide.select("_rows", F.inline(F.array(*[F.struct(
+        F.lit(f.name).alias("column"), F.lit(type_class(f.dataType)).alias("type_class"),
+        F.col(f"`{f.name}`").alias("missing")) for f in fields])))
     return long.filter(F.col("missing") > 0).select(
-        "column", "missing", (F.col("missing") * 100.0 / F.col("_rows")).alias("pct"))
+        "column", "type_class", "missing", (F.col("missing") * 100.0 / F.col("_rows")).alias("pct"))
 
 
 def missing_map(df: DataFrame, bucket: Column) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +15,19 @@ V_COLUMNS = [f"V{i}" for i in range(1, 29)]
 TIME_LIMIT_SECONDS = 14 * 24 * 3600
 
 
-def invalid_reason(df: DataFrame) -> Column:
-    """Why a raw transaction fails validation, or NULL when it is valid."""
-    all_v_null = F.coalesce(*[F.col(c) for c in V_COLUMNS]).isNull()
+def broken_rules() -> dict[str, Column]:
+    """The rules a raw transaction must keep, each as a column that is true where it is broken."""
     time = F.col("Time")
-    return (F.when(time.isNull() | (time < 0) | (time >= TIME_LIMIT_SECONDS) | F.isnan(time), F.lit("time_out_of_range"))
-            .when(F.col("Class").isNotNull() & ~F.col("Class").isin(0, 1), F.lit("bad_class"))
-            .when(all_v_null, F.lit("no_features")))
+    return {"bad_time": time.isNull() | F.isnan(time) | (time < 0) | (time >= TIME_LIMIT_SECONDS),
+            "bad_class": F.col("Class").isNotNull() & ~F.col("Class").isin(0, 1),
+            "no_values": F.coalesce(*[F.col(c) for c in V_COLUMNS]).isNull()}
 
 
 def validate(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (valid rows, quarantined rows with a ``reason``)."""
-    tagged = txns.withColumn("_reason", invalid_reason(txns))
-    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    quarantine = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return valid, quarantine
+    """Split raw rows into (valid rows, quarantined rows that tell which rules they break)."""
+    rules = broken_rules()
+    broken = reduce(or_, rules.values())
+    return txns.filter(~broken), txns.filter(broken).withColumns(rules)
 
 
 # What a clean table keeps beside the transaction columns, so that later deliveries can be merged.
@@ -92,16 +93,22 @@ def label_corrections(txns: DataFrame) -> DataFrame:
         "versions")
 
 
-def merge_scores(score_log: DataFrame, txns: DataFrame, delivery: str = "first") -> DataFrame:
-    """One row per (model_id, txn_id): latest attempt, attempt count, whether the transaction exists, and ``deliveries``."""
+def merge_scores(score_log: DataFrame, txns: DataFrame | None = None, delivery: str = "first") -> DataFrame:
+    """One row per (model_id, txn_id): latest attempt, attempt count, whether the transaction exists, and ``deliveries``.
+
+    Without ``txns`` it stays open (null) whether a transaction exists.
+    """
     last = latest_scores(score_log)
-    ids = txns.select("id").distinct().withColumn("known_txn", F.lit(True))
-    return (last.join(ids, last["txn_id"] == ids["id"], "left")
-            .select("model_id", "txn_id", "scored_at", "probs", F.get("probs", 1).alias("prob1"), "attempts",
-                    F.coalesce("known_txn", F.lit(False)).alias("known_txn"), F.array(F.lit(delivery)).alias("deliveries")))
+    if txns is None:
+        last = last.withColumn("known_txn", F.lit(None).cast("boolean"))
+    else:
+        ids = txns.select("id").distinct()
+        last = last.join(ids, last["txn_id"] == ids["id"], "left").withColumn("known_txn", F.col("id").isNotNull())
+    return last.select("model_id", "txn_id", "scored_at", "probs", F.get("probs", 1).alias("prob1"), "attempts",
+                       "known_txn", F.array(F.lit(delivery)).alias("deliveries"))
 
 
-def merge_later_scores(clean: DataFrame, score_log: DataFrame, txns: DataFrame, delivery: str) -> DataFrame:
+def merge_later_scores(clean: DataFrame, score_log: DataFrame, txns: DataFrame | None, delivery: str) -> DataFrame:
     """Merge a later delivery of the score log into a clean score table.
 
     The latest ``scored_at`` wins and attempts add up. Pairs without new rows,
@@ -118,3 +125,35 @@ def merge_later_scores(clean: DataFrame, score_log: DataFrame, txns: DataFrame,
         (F.coalesce(old("attempts"), F.lit(0)) + F.when(adds, new("attempts")).otherwise(0)).alias("attempts"),
         F.when(adds, new("known_txn")).otherwise(old("known_txn")).alias("known_txn"),
         F.concat(F.coalesce(old("deliveries"), none), F.when(adds, new("deliveries")).otherwise(none)).alias("deliveries"))
+
+
+def merge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a merge changed in a clean score table, per model.
+
+    (model_id, n_pairs, n_updated, n_recovered, n_failed): pairs in the table,
+    pairs whose row was replaced, pairs that got their first probabilities and
+    pairs that have none yet.
+    """
+    old = before.select("model_id", "txn_id", F.col("scored_at").alias("_at"), F.col("probs").isNull().alias("_failed"))
+    failed = F.col("probs").isNull()
+    return after.join(old, ["model_id", "txn_id"], "left").groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count_if(F.col("scored_at") > F.col("_at")).alias("n_updated"),
+        F.count_if(F.col("_failed") & ~failed).alias("n_recovered"), F.count_if(failed).alias("n_failed"))
+
+
+def unreconciled_scores(score_log: DataFrame, txns: DataFrame, full_model: str) -> DataFrame:
+    """Scores and transactions that don't match: (model_id, txn_id, issue, scored_at).
+
+    ``unknown_transaction``: a score whose transaction doesn't exist; ``failed``:
+    the latest attempt gave no probabilities; ``unscored``: a transaction without
+    a score from ``full_model``, the model that should score all of them.
+    """
+    ids = txns.select(F.col("id").alias("txn_id")).distinct()
+    last = latest_scores(score_log).select("model_id", "txn_id", "scored_at", F.col("probs").isNull().alias("_failed"))
+    known = ids.withColumn("_known", F.lit(True))
+    issue = F.when(F.col("_known").isNull(), F.lit("unknown_transaction")).when(F.col("_failed"), F.lit("failed"))
+    scored = last.join(known, "txn_id", "left").withColumn("issue", issue).filter(F.col("issue").isNotNull())
+    unscored = ids.join(score_log.filter(F.col("model_id") == full_model), "txn_id", "left_anti")
+    return scored.select("model_id", "txn_id", "issue", "scored_at").unionByName(unscored.select(
+        F.lit(full_model).alias("model_id"), "txn_id", F.lit("unscored").alias("issue"),
+        F.lit(None).cast(score_log.schema["scored_at"].dataType).alias("scored_at")))

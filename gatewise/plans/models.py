@@ -112,6 +112,34 @@ def class_weighted_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.cross_entropy(scored, ["model_id"], y=LABEL)
 
 
+def mean_batch_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss of every saved model as a training run reports it: the mean over batches of 64 labelled transactions."""
+    scored = _scored_labelled(spark, base_dir).filter(F.col(LABEL).isin(0, 1))
+    return N.batch_loss(scored, ["model_id"], y=LABEL)
+
+
+def evaluate_model_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC and precision-recall curves of every saved model over labelled current transactions, written as tables.
+
+    Scores are those of the detected positive column in single precision, so
+    probabilities that differ only by rounding share a threshold.
+    """
+    by = ["model_id"]
+    scored = stored(_scored_labelled(spark, base_dir).filter(F.col("prob1").isNotNull()).select(
+        *by, F.col(LABEL).alias("y"), F.col("prob0").alias("p0"), F.col("prob1").alias("p1")), "scored")
+    positive = F.when(F.col("pos_index") == 0, F.col("p0")).otherwise(F.col("p1"))
+    ranked = scored.join(M.positive_column(scored, by).select(*by, "pos_index"), by) \
+        .select(*by, "y", positive.cast("float").cast("double").alias("score"))
+    ranked = stored(ranked, "ranked")
+
+    def curve(points: DataFrame, name: str, x: str, y: str) -> DataFrame:
+        return stored(points.select(*by, F.lit(name).alias("curve"), "point", "threshold", F.col(x).alias("x"),
+                                    F.col(y).alias("y")), f"{name}-curve")
+
+    return curve(M.roc_curve(ranked, by), "roc", "fpr", "tpr") \
+        .unionByName(curve(M.pr_curve(ranked, by), "pr", "recall", "precision"))
+
+
 def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
     """Score labelled current transactions once and write every evaluation table of the run.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatewise.functions.columns import event_day, utc_day
 from gatewise.operators import metrics as M
-from gatewise.operators.transactions import merge_scores
+from gatewise.operators.transactions import merge_changes, merge_later_scores, merge_scores, unreconciled_scores
 from gatewise.session import stored
 from gatewise.sources.tables import latest_scores, read_table, scored_set
 
@@ -191,6 +191,63 @@ def merge_score_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.drop("deliveries")
 
 
+def merge_deliveries(first: DataFrame, retries: DataFrame) -> DataFrame:
+    """Store the scores of a first delivery, merge a later one into them and report per model what that changed."""
+    before = stored(merge_scores(first), "clean-scores")
+    after = stored(merge_later_scores(before, retries, None, "retries"), "clean-scores")
+    return merge_changes(before, after)
+
+
+def reconcile_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores for unknown transactions, failed scorings, and transactions the main model never scored."""
+    return unreconciled_scores(read_table(spark, base_dir, "score_log"), read_table(spark, base_dir, "card_txns"), MAIN_MODEL)
+
+
+def _positive_score(scored: DataFrame, columns: DataFrame) -> DataFrame:
+    """``scored`` with ``score``, the probability in the column that ``columns`` (model_id, pos_index) names."""
+    return scored.join(columns, MODEL).withColumn(
+        "score", F.when(F.col("pos_index") == 0, F.col("p0")).otherwise(F.col("p1")))
+
+
+def backtest_thresholds(spark: SparkSession, base_dir: str, choose_before: float = 7 * 24 * 3600) -> DataFrame:
+    """Each model's decision threshold, chosen on early transactions and measured on those that follow.
+
+    The positive column and the threshold of highest weighted F1 come only from
+    transactions before ``choose_before`` (seconds of event time).
+    """
+    early = F.coalesce(F.col("Time") < choose_before, F.lit(False))
+    scored = stored(load_scored(spark, base_dir, ("Time",)).select(*MODEL, "y", "p0", "p1", early.alias("early")), "scored")
+    choosing = scored.filter("early")
+    chosen = _positive_score(choosing, M.positive_column(choosing, MODEL).select(*MODEL, "pos_index"))
+    best = M.best_threshold(M.threshold_sweep(chosen, [*MODEL, "pos_index"]), [*MODEL, "pos_index"]) \
+        .select(*MODEL, "pos_index", "threshold", F.col("f1_weighted").alias("f1_chosen"))
+    by = [*MODEL, "pos_index", "threshold", "f1_chosen"]
+    hit = F.col("score") >= F.col("threshold")
+    counts = _positive_score(scored.filter("NOT early"), best).groupBy(*by).agg(
+        F.count_if(hit & (F.col("y") == 1)).alias("tp"), F.count_if(hit & (F.col("y") == 0)).alias("fp"),
+        F.count_if(F.col("y") == 1).alias("P"), F.count_if(F.col("y") == 0).alias("N"))
+    return counts.select(*by, (F.col("P") + F.col("N")).alias("n"), *M.threshold_quality())
+
+
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of models on the labelled transactions both scored: agreement, accuracy and ROC-AUC of each."""
+    scored = stored(load_scored(spark, base_dir).select(*MODEL, "txn_id", "y", "pred", "p0", "p1"), "scored")
+    ranked = _positive_score(scored, M.positive_column(scored, MODEL).select(*MODEL, "pos_index"))
+    side = lambda s: ranked.select("txn_id", F.col("model_id").alias(f"model_{s}"), F.col("pred").alias(f"pred_{s}"),
+                                   F.col("score").alias(f"score_{s}"), *(["y"] if s == "a" else []))
+    shared = stored(side("a").join(side("b"), "txn_id").filter("model_a < model_b"), "shared-scores")
+    by = ["model_a", "model_b"]
+    n, right_a, right_b = F.count(F.lit(1)), F.col("pred_a") == F.col("y"), F.col("pred_b") == F.col("y")
+    counts = shared.groupBy(*by).agg(
+        n.alias("n"), F.count_if(F.col("y") == 1).alias("n_pos"),
+        (F.count_if(F.col("pred_a") == F.col("pred_b")) / n).alias("agreement"),
+        (F.count_if(right_a) / n).alias("accuracy_a"), (F.count_if(right_b) / n).alias("accuracy_b"),
+        F.count_if(right_a & ~right_b).alias("only_a_right"), F.count_if(right_b & ~right_a).alias("only_b_right"))
+    aucs = M.roc_auc(M.probability_columns(shared, by, scores=("score_a", "score_b")), [*by, "_col"]).groupBy(*by).agg(
+        *[F.max(F.when(F.col("_col") == i, F.col("roc_auc"))).alias(f"roc_auc_{s}") for i, s in enumerate("ab")])
+    return counts.join(aucs, by, "left")
+
+
 def write_monitoring(spark: SparkSession, base_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
     """Write the score-log evaluation record per model, the sweep and the per-row predictions of one run."""
     from gatewise.sources.runs import write_outputs

@@ -89,6 +89,17 @@ def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/processed")
 
 
+def prepare_training_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, share and class counts of each split as written, after checking that no labelled transaction was lost."""
+    out, txns = new_folder(spark, "prepared"), _txns(spark, base_dir)
+    report = write_prepared(spark, txns, out)
+    expected = labelled_transactions(txns).count()
+    written = {name: spark.read.parquet(f"{out}/{name}").count() for name in ("processed", "splits")}
+    if set(written.values()) != {expected}:
+        raise ValueError(f"{expected} labelled transactions, but wrote {written}")
+    return report
+
+
 def prepared_table(txns: DataFrame, features: list[str] = MODEL_FEATURES, label: str = LABEL,
                    ratios=RATIOS, seed: int = SEED) -> tuple[DataFrame, list[tuple[str, float | None, float | None]]]:
     """(processed table with ``split``, fitted scaler).
@@ -126,8 +137,7 @@ def write_prepared(spark: SparkSession, txns: DataFrame, out_dir: str) -> DataFr
     table.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/splits")
     spark.createDataFrame(scaler, "feature string, min double, max double") \
         .write.mode("errorifexists").parquet(f"{out_dir}/scaler")
-    report = R.split_summary(spark.read.parquet(f"{out_dir}/processed"), LABEL)
-    return report
+    return R.split_summary(spark.read.parquet(f"{out_dir}/splits"), LABEL)
 
 
 def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:

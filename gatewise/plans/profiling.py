@@ -3,12 +3,17 @@ and the trial records."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewise.operators import profile as P
 from gatewise.sources.tables import read_table
 
+RECEIVED_TABLES = ("card_txns", "score_log", "model_bundles", "model_weights", "trials", "epoch_history", "csv_uploads")
+
 
 def _txns(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "card_txns")
@@ -36,7 +41,14 @@ def table_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns with missing values, their counts and shares."""
-    return P.missing_counts(_txns(spark, base_dir))
+    return P.missing_counts(_txns(spark, base_dir)).drop("type_class")
+
+
+def audit_missing_values(spark: SparkSession, base_dir: str, tables: Sequence[str] = RECEIVED_TABLES) -> DataFrame:
+    """Columns with missing values in every table the jobs receive, with their type class, counts and shares."""
+    counts = [P.missing_counts(read_table(spark, base_dir, name)).select(F.lit(name).alias("table_name"), "*")
+              for name in tables]
+    return reduce(DataFrame.unionAll, counts)
 
 
 def missing_map(spark: SparkSession, base_dir: str) -> DataFrame:

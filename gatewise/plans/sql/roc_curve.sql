@@ -3,11 +3,10 @@
 t AS (SELECT model_id, sum(pos) AS P, sum(neg) AS N FROM d GROUP BY model_id HAVING sum(pos) > 0 AND sum(neg) > 0),
 c AS (SELECT d.model_id, score, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, P, N
       FROM d JOIN t USING (model_id) WINDOW w AS (PARTITION BY d.model_id ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-cand AS (SELECT model_id, NULL::DOUBLE AS score, 0::BIGINT AS tp, 0::BIGINT AS fp, P, N, 0 AS ord FROM t
-         UNION ALL SELECT model_id, score, tp, fp, P, N, 1 AS ord FROM c),
-o AS (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY ord, score DESC) AS i FROM cand),
 nb AS (SELECT *, lag(tp) OVER w AS tp_prev, lead(tp) OVER w AS tp_next, lag(fp) OVER w AS fp_prev, lead(fp) OVER w AS fp_next
-       FROM o WINDOW w AS (PARTITION BY model_id ORDER BY i)),
+       FROM c WINDOW w AS (PARTITION BY model_id ORDER BY score DESC)),
 k AS (SELECT * FROM nb WHERE tp_prev IS NULL OR tp_next IS NULL OR tp_next - 2 * tp + tp_prev <> 0 OR fp_next - 2 * fp + fp_prev <> 0)
-SELECT model_id, (row_number() OVER (PARTITION BY model_id ORDER BY i) - 1)::INTEGER AS point, score AS threshold,
+SELECT model_id, 0 AS point, NULL::DOUBLE AS threshold, 0.0e0 AS fpr, 0.0e0 AS tpr FROM t
+UNION ALL
+SELECT model_id, (row_number() OVER (PARTITION BY model_id ORDER BY score DESC))::INTEGER AS point, score AS threshold,
        fp * 1.0e0 / N AS fpr, tp * 1.0e0 / P AS tpr FROM k

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewise.operators import metrics as M
 from gatewise.operators import network as N
 from gatewise.session import stored
 from gatewise.sources import csv_uploads as U
@@ -53,6 +54,40 @@ def score_uploads(spark: SparkSession, base_dir: str, model_id: str = UPLOAD_MOD
     return scored.select("upload_id", "line_no", "prob1", "y_pred", F.col("Class").alias("y_true"))
 
 
+def evaluate_uploads(spark: SparkSession, base_dir: str, model_id: str = UPLOAD_MODEL) -> DataFrame:
+    """One row per upload: whether it can be evaluated, its good lines, and confusion counts and class-1 metrics.
+
+    An upload needs a label column (else ``no_label``) and all the model's
+    features (else ``missing_features``). What each refused upload lacks is
+    written as a table. Lines without a label or a score are left out.
+    """
+    bundle = load_bundles(spark, base_dir, [model_id])[model_id]
+    uploads = _uploads(spark, base_dir)
+    header_table = U.headers(uploads)
+    report = uploads.select("upload_id").distinct().join(
+        U.schema_report(header_table, bundle.feature_names, bundle.label_col), "upload_id", "left")
+    status = (F.when(F.coalesce("has_label", F.lit(False)), F.when(F.col("accepted"), "evaluated").otherwise("missing_features"))
+              .otherwise("no_label"))
+    everything = F.array(*[F.lit(c) for c in [*bundle.feature_names, bundle.label_col]])
+    absent = F.when(F.col("missing").isNull(), everything).when(F.col("has_label"), F.col("missing")) \
+        .otherwise(F.array_append("missing", F.lit(bundle.label_col)))
+    verdicts = stored(report.select("upload_id", status.alias("status"), absent.alias("absent")), "upload-verdicts")
+    good = stored(U.load_uploads(uploads)[0], "parsed-uploads")
+
+    evaluated = good.join(verdicts.filter("status = 'evaluated'"), "upload_id", "left_semi")
+    scored = N.score(evaluated.withColumn("_key", F.col("line_no").cast("long")), [bundle], key="_key", scale=False,
+                     extra=["upload_id", "Class"]).filter("Class IS NOT NULL AND y_pred IS NOT NULL")
+    counts = M.binary_counts(scored, ["upload_id"], "Class", "y_pred")
+    quality = M.binary_metrics(scored, ["upload_id"], "Class", "y_pred")
+    measured = counts.join(quality, "upload_id").withColumn("n_scored", F.expr("tn + fp + fn + tp"))
+    n_rows = good.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    # An evaluated upload may have no line that counts: zeros, where a refused one has nulls.
+    zero = lambda c: F.when(F.col("status") == "evaluated", F.coalesce(c, F.lit(0).cast(measured.schema[c].dataType)))
+    return verdicts.join(n_rows, "upload_id", "left").join(measured, "upload_id", "left").select(
+        "upload_id", "status", F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"),
+        *[zero(c).alias(c) for c in ("n_scored", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")])
+
+
 def write_uploads(spark: SparkSession, base_dir: str, out_dir: str, model_id: str = UPLOAD_MODEL) -> dict[str, str]:
     """Write parsed rows, the quarantine with reasons and the per-upload header report."""
     from gatewise.sources.runs import write_outputs

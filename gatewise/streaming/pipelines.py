@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatewise.functions.columns import argmax, event_time
 from gatewise.operators import metrics as M
 from gatewise.operators import network as N
-from gatewise.operators.transactions import invalid_reason
+from gatewise.operators.transactions import validate
 from gatewise.sources import csv_uploads as U
 from gatewise.sources.bundles import ModelBundle
 
@@ -92,15 +92,13 @@ def start_upsert(raw: DataFrame, out_dir: str, checkpoint: str, available_now: b
     streaming state; each batch emits the ids it touched.
     """
     use_rocksdb_state(raw.sparkSession)
-    tagged = raw.withColumn("_reason", invalid_reason(raw))
+    valid, quarantine = validate(raw)
     cols = raw.columns
-    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
     merged = valid.groupBy("id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("_row"),
         F.count(F.lit(1)).alias("versions"), F.collect_set("Class").alias("_classes"))
     clean = merged.select(*[F.col(f"_row.{c}").alias(c) for c in cols], "versions",
                           (F.size("_classes") > 1).alias("class_changed"))
-    quarantine = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return [_start(clean, "clean", checkpoint, epoch_writer(f"{out_dir}/clean"), "update", available_now),
             _start(quarantine, "quarantine", checkpoint, epoch_writer(f"{out_dir}/quarantine"), "append",
                    available_now)]
@@ -110,6 +108,11 @@ def read_upserted(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_by_epoch(spark, f"{out_dir}/clean", ["id"])
 
 
+def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every invalid row that has arrived, repeats included, with the rules it breaks."""
+    return committed(spark, f"{out_dir}/quarantine").drop("epoch")
+
+
 # ---------------------------------------------------------------------------
 # Score log: clean score table
 # ---------------------------------------------------------------------------

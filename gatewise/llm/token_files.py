@@ -123,11 +123,9 @@ def token_ids(text: str | Column, definition: Broadcast) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition.value)
         for texts in batches:
-            parts = []
-            for data, offsets in text_slices(texts):
+            for data, offsets in text_slices(texts):  # each slice leaves at once, so no batch of ids piles up
                 ids, offsets = encoder.encode(data, offsets)
-                parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
     return encode(text)
 

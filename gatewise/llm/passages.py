@@ -196,7 +196,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     @F.arrow_udf("n_words long, n_removed long, kept string")
     def without_repeats(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, unique_starts in batches:
-            done, parts = 0, []
+            done = 0
             for words in words_of(texts):
                 starts, signature = _signatures(words, words.hashes(), window)
                 repeated = np.zeros(len(words.start) + 1, dtype=np.int32)
@@ -207,12 +207,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ends = np.zeros_like(repeated)
                 ends[window:] = repeated[:-window] if len(repeated) > window else 0
                 kept = words.select(np.cumsum(repeated - ends)[:-1] == 0)
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(words.counts()), pa.array(words.counts() - kept.counts()), kept.texts()],
-                    names=["n_words", "n_removed", "kept"]))
                 done += words.n
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-                {"n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()}))
+                yield pa.StructArray.from_arrays(
+                    [pa.array(words.counts()), pa.array(words.counts() - kept.counts()), kept.texts()],
+                    names=["n_words", "n_removed", "kept"])
 
     return texts.join(unique, "key", "left") \
         .select(F.col("id").alias(id_col), without_repeats("text", "starts").alias("result")).select(id_col, "result.*")

@@ -62,6 +62,7 @@ class Template:
     shingles: np.ndarray
     bands: np.ndarray
     window: int  # shingles in the windows it is compared with, a power of two
+    rivals: list[tuple[np.ndarray, np.ndarray]]  # for each similar notice of another license: shingles only here, only there
 
 
 def templates_of(notices: Sequence[tuple[str, str]]) -> list[Template]:
@@ -72,10 +73,39 @@ def templates_of(notices: Sequence[tuple[str, str]]) -> list[Template]:
         shingles = np.unique(_shingles(words)[:max(len(words.start) - SHINGLE_WORDS + 1, 0)])
         if not len(shingles):
             raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {notice!r}")
-        out.append(Template(license_name, shingles, _min_hashes(shingles[None])[0], 1 << (len(shingles) - 1).bit_length()))
+        out.append(Template(license_name, shingles, _min_hashes(shingles[None])[0], 1 << (len(shingles) - 1).bit_length(), []))
+    for one in out:
+        for other in out:
+            here, there = np.setdiff1d(one.shingles, other.shingles), np.setdiff1d(other.shingles, one.shingles)
+            if one.license != other.license and 0 < len(here) <= len(one.shingles) / 2:
+                one.rivals.append((here, there))
     return out
 
 
+def _is_nearest(shingles: np.ndarray, hits: np.ndarray, template: Template) -> bool:
+    """Whether no similar notice of another license fits better where most of ``hits`` lie together.
+
+    Only the shingles that set two notices apart are compared; one of the
+    template's own must be there.
+    """
+    if not template.rivals:
+        return True
+    length = len(template.shingles) * 5 // 4
+    _, number = np.unique(shingles[hits], return_inverse=True)
+    order = np.argsort(number, kind="stable")
+    again = np.flatnonzero(np.diff(number[order]) == 0)
+    before = np.full(len(hits), -1)  # the last place of the same shingle
+    before[order[again + 1]] = hits[order[again]]
+    fresh = (hits >= hits[:, None]) & (hits < hits[:, None] + length) & (before < hits[:, None])
+    begin = hits[fresh.sum(axis=1).argmax()]
+    content = shingles[max(begin - SHINGLE_WORDS, 0):begin + length]
+    for here, there in template.rivals:
+        share = np.isin(here, content).mean()
+        if share == 0 or len(there) and np.isin(there, content).mean() > share:
+            return False
+    return True
+
+
 def _scan(words: Words, templates: list[Template]) -> dict[tuple[int, str], tuple[float, int]]:
     """Best containment and place of each license in each text of one slice."""
     found: dict[tuple[int, str], tuple[float, int]] = {}
@@ -102,7 +132,7 @@ def _scan(words: Words, templates: list[Template]) -> dict[tuple[int, str], tupl
                     own = hits[text_of[hits] == text]
                     share = len(np.unique(shingles[own])) / len(template.shingles)
                     place = int(own[0] - words.first[text])
-                    if share >= LEAST_CONTAINMENT:
+                    if share >= LEAST_CONTAINMENT and _is_nearest(shingles, own, template):
                         best = found.get((int(text), template.license), (0.0, 0))
                         found[int(text), template.license] = max(best, (share, place), key=lambda x: (x[0], -x[1]))
     return found
@@ -114,8 +144,10 @@ def license_notices(docs: DataFrame, text_col: str = "text", notices: Sequence[t
     ``containment`` is the share of a notice's five-word shingles found near
     ``start``, the word where they begin; 0.8 is needed. Words are runs of ASCII
     letters (lower-cased), digits and other characters beyond ASCII, so line
-    breaks and punctuation don't matter. A license is listed once, at its best
-    place. Null and short texts have none.
+    breaks and punctuation don't matter. Where similar notices of several
+    licenses match the same place, such as two versions of one license, only the
+    one whose distinctive words are there counts. A license is listed once, at
+    its best place. Null and short texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(templates_of(notices))
 

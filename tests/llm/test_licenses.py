@@ -14,11 +14,20 @@ def shingles(text):
     return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
 
 
+def fits_better(own, one, other):
+    """Whether the text holds more of what only the other notice has, or nothing that only this one has."""
+    here, there = one - other, other - one
+    share = len(own & here) / len(here) if here else 1
+    return share == 0 or (bool(there) and len(own & there) / len(there) > share)
+
+
 def brute(text):
-    """Licenses with a notice whose shingles lie at least 80% in the text."""
+    """Licenses with a notice whose shingles lie at least 80% in the text, where no similar notice fits better."""
     own = set(shingles(text))
-    return sorted({name for name, notice in NOTICES
-                   if len(own & set(shingles(notice))) >= 0.8 * len(set(shingles(notice)))})
+    notices = [(name, set(shingles(notice))) for name, notice in NOTICES]
+    return sorted({name for name, notice in notices if len(own & notice) >= 0.8 * len(notice)
+                   and not any(fits_better(own, notice, other) for rival, other in notices
+                               if rival != name and 2 * len(notice & other) >= len(notice))})
 
 
 def test_notices_are_found_wherever_they_stand(spark):
@@ -36,6 +45,17 @@ def test_notices_are_found_wherever_they_stand(spark):
         assert all(0.8 <= n.containment <= 1 for n in r.found)
 
 
+def test_versions_are_told_apart(spark):
+    line = "This work is licensed under the GNU General Public License, version {}."
+    far = " and other words in between" * 40
+    cases = [(line.format(3), ["GPL-3.0"]), (line.format(2), ["GPL-2.0"]), (line.format(1), []),
+             (f"{line.format(2)} {line.format(3)}", ["GPL-2.0", "GPL-3.0"]),
+             (line.format(3) + far + line.format(2), ["GPL-2.0", "GPL-3.0"])]
+    docs = spark.createDataFrame(cases, "text string, want array<string>")
+    for r in docs.select("text", "want", license_notices(docs).alias("found")).collect():
+        assert [n.license for n in r.found] == r.want, r.text
+
+
 def test_stored_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     rows = docs.select("text", license_notices(docs).alias("found")).collect()

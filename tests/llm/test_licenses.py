@@ -22,12 +22,13 @@ def fits_better(own, one, other):
 
 
 def brute(text):
-    """Licenses with a notice whose shingles lie at least 80% in the text, where no similar notice fits better."""
+    """Licenses with a notice whose shingles lie at least 80% in the text, where no similar or longer notice fits better."""
     own = set(shingles(text))
     notices = [(name, set(shingles(notice))) for name, notice in NOTICES]
-    return sorted({name for name, notice in notices if len(own & notice) >= 0.8 * len(notice)
-                   and not any(fits_better(own, notice, other) for rival, other in notices
-                               if rival != name and 2 * len(notice & other) >= len(notice))})
+    fit = [(name, notice) for name, notice in notices if len(own & notice) >= 0.8 * len(notice)
+           and not any(fits_better(own, notice, other) for rival, other in notices
+                       if rival != name and 2 * len(notice & other) >= len(notice) and notice - other)]
+    return sorted({name for name, notice in fit if not any(rival != name and notice < other for rival, other in fit)})
 
 
 def test_notices_are_found_wherever_they_stand(spark):
@@ -56,6 +57,39 @@ def test_versions_are_told_apart(spark):
         assert [n.license for n in r.found] == r.want, r.text
 
 
+def test_usual_notices_give_their_own_license(spark):
+    gnu = ("{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version. "
+           "It is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n{0} Redistributions of source code must retain the above copyright notice, this list "
+           "of conditions and the following disclaimer.\n{1} Redistributions in binary form must reproduce the above copyright "
+           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+           "with the distribution.\n{2}\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    names = ("{} Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.")
+    cases = [(gnu.format(subject, kind, version), [name]) for subject in ("This program", "This library", "Some Tool")
+             for kind, version, name in [("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"),
+                                         ("Affero General", "3", "AGPL-3.0"), ("Library General", "2", "LGPL-2.0"),
+                                         ("Lesser General", "2.1", "LGPL-2.1"), ("Lesser General", "3", "LGPL-3.0")]]
+    for marks in ("***", "123"):
+        cases += [(bsd.format(*marks[:2], ""), ["BSD-2-Clause"]),
+                  (bsd.format(*marks[:2], names.format(marks[2], "the copyright holder")), ["BSD-3-Clause"]),
+                  (bsd.format(*marks[:2], names.format(marks[2], "Some Company Inc.")), ["BSD-3-Clause"])]
+    cases += [(bsd[:150], ["BSD-3-Clause"]),
+              ("To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+               "to this software to the public domain worldwide. This software is distributed without any warranty.", ["CC0-1.0"]),
+              ("To the extent possible under law, Some Person has waived all copyright and related or neighboring rights to "
+               "Some Work.", ["CC0-1.0"]),
+              ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+               ["CC-BY-NC-4.0"]),
+              (gnu.format("This program", "General", "2") + " " + gnu.format("This library", "Lesser General", "3"),
+               ["GPL-2.0", "LGPL-3.0"])]
+    docs = spark.createDataFrame(cases, "text string, want array<string>")
+    for r in docs.select("text", "want", license_notices(docs).alias("found")).collect():
+        assert [n.license for n in r.found] == r.want, r.text
+
+
 def test_stored_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     rows = docs.select("text", license_notices(docs).alias("found")).collect()

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewise.functions.columns import unused_name
@@ -50,10 +51,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return mixing.training_order(docs)
 
 
+def _row_order(docs: DataFrame) -> Column:
+    """The order in which rows were written to files, which reading doesn't keep; for other tables, their present order."""
+    name = F.col("_metadata.file_name")
+    order = F.struct(F.length(name), name, F.col("_metadata.row_index"))
+    try:
+        docs.select(order).schema
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return order
+
+
 def write_token_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Write token files of the mix and return their index."""
+    """Write token files of the mix, in its order, and return their index."""
     path = new_folder(spark, "token-ids")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                                  order=_row_order(docs))
     return token_files.read_token_index(spark, path)
 
 

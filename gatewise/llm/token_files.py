@@ -1,6 +1,6 @@
 """Token ids of texts as Parquet files that training jobs can read selectively.
 
-One row per document, in ascending id order: its id, its position in the whole
+One row per document, in ascending id order or an order of choice: its id, its position in the whole
 corpus, its number of tokens and the list of token ids. Small row groups with
 page indexes let a reader fetch a range of documents, or only the counts,
 without touching the rest of a file.
@@ -131,20 +131,22 @@ def token_ids(text: str | Column, definition: Broadcast) -> Column:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: str = "doc_id",
-                      text_col: str = "text") -> None:
-    """Write the token ids of every document to a new folder of Parquet files, in ascending id order.
+                      text_col: str = "text", order: Column | None = None) -> None:
+    """Write the token ids of every document to a new folder of Parquet files, in ascending order of ``order`` or the id.
 
     Columns: ``doc_id``, ``row`` (ascending over all files), ``n_tokens`` with
     the end id, and ``ids``. Ids are dictionary-encoded; counts and row numbers
-    delta-encoded. Other columns are ignored. Rows without an id come last, rows
-    with equal ids side by side; null and empty texts hold only the end id.
+    delta-encoded. Other columns are ignored. Rows without an id (or an
+    ``order``, if given) come last, rows with equal ones side by side; null and empty texts hold only the end id.
     """
     spark = docs.sparkSession
     with open(tokenizer_json, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
     # The texts are dealt out before they are encoded, so finding the ranges doesn't encode anything.
-    ordered = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \
-        .repartitionByRange(F.asc_nulls_last("doc_id")).sortWithinPartitions(F.asc_nulls_last("doc_id"))
+    key = F.asc_nulls_last("doc_id" if order is None else "order")
+    ordered = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                          *([] if order is None else [order.alias("order")])) \
+        .repartitionByRange(key).sortWithinPartitions(key)
     encoded = ordered.select("doc_id", F.monotonically_increasing_id().alias("row"),
                              token_ids("text", definition).alias("ids"))
     options = {"parquet.writer.version": "v2", "parquet.block.size": ROW_GROUP_BYTES,

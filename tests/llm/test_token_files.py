@@ -5,6 +5,7 @@ from glob import glob
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gatewise.llm.token_files import read_token_index, write_token_files
@@ -31,6 +32,13 @@ def test_files_hold_the_ids_of_whole_texts(spark, odd_docs, tokenizer, tmp_path)
     assert got == want
 
 
+def test_rows_can_take_another_order(spark, odd_docs, tmp_path):
+    path = str(tmp_path / "tokens")
+    write_token_files(odd_docs, path, TOKENIZER, order=-F.col("doc_id"))
+    got = [r.doc_id for r in sorted(read_token_index(spark, path).collect(), key=lambda r: r.start)]
+    assert got == sorted([r.doc_id for r in odd_docs.collect()], key=lambda i: (i is None, -(i or 0)))
+
+
 def test_files_can_be_read_selectively(odd_docs, tmp_path):
     path = str(tmp_path / "tokens")
     write_token_files(odd_docs, path, TOKENIZER)

@@ -106,14 +106,9 @@ def training_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "s
                    max_passes: int = MAX_PASSES) -> DataFrame:
     """The rows of ``docs``, all columns kept, as often and in the order as the curriculum reads them.
 
-    A text that is read in part, at most one per source, ends at its last word
-    read; its words are then joined by single spaces.
+    Texts stay whole. The last one read of a source may so exceed the source's
+    target, by less than its own length.
     """
     planned = _planned(docs, docs.columns, id_col, source_col, text_col, weights, slopes, max_passes)
-    reads = planned.select("kept", "size", F.explode("reads").alias("read"))
-    text = F.col("kept")[text_col]
-    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1),
-                               F.col("read.words").cast("int")), " ")
-    text = F.when(F.col("read.words") < F.col("size"), cut).otherwise(text)
-    return reads.orderBy("read.position").select(
-        *[(text if c == text_col else F.col("kept")[c]).alias(c) for c in docs.columns])
+    reads = planned.select("kept", F.explode("reads.position").alias("position"))
+    return reads.orderBy("position").select(*[F.col("kept")[c].alias(c) for c in docs.columns])

@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from gatewise.llm.mixing import curriculum_mix, training_order
 
@@ -59,13 +59,17 @@ def test_words_follow_the_changing_weight(spark):
         assert abs(early[s] / total[s] - (1 - slope / 2) / 2) < 0.01
 
 
-def test_training_rows_hold_the_words_taken(odd_docs, crowded, no_docs):
-    taken = sum(r.taken for r in curriculum_mix(odd_docs).collect())
-    texts = {r.text for r in odd_docs.collect()}
+def test_training_rows_are_whole_documents(odd_docs, crowded, no_docs):
+    plan = curriculum_mix(odd_docs).collect()
+    want = Counter()
+    for r in plan:
+        want[r.doc_id] += len(r.reads)
+    assert any(x.words < r["size"] for r in plan for x in r.reads)  # some targets end inside a document
+    originals = {tuple(r) for r in odd_docs.collect()}
     for docs in (odd_docs, crowded):
         rows = training_order(docs)
         assert rows.columns == docs.columns
         rows = rows.collect()
-        assert sum(n_words(r.text) for r in rows) == taken
-        assert sum(r.text not in texts for r in rows) <= 7  # one cut text per source at most
+        assert Counter(r.doc_id for r in rows) == +want
+        assert all(tuple(r)[:5] in originals for r in rows)
     assert curriculum_mix(no_docs).count() == 0 and training_order(no_docs).count() == 0

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewise.llm import (contamination, language, licenses, mixing, passages, quality, simhash, token_counts,
-                          token_files, vectors)
+from gatewise.llm import (alignment, contamination, language, licenses, mixing, passages, quality, simhash, token_counts,
+                          token_files, vectors, whitening)
 from gatewise.session import new_folder, stored
 from gatewise.sources.tables import read_table
 
@@ -97,3 +97,23 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                        contamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common the matches are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    linked = alignment.link_tokens(read_table(spark, base, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                   os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    scored = alignment.score_links(stored(linked.withColumn("groups_sha256", digest).drop("groups"), "linked-tokens"))
+    return scored.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The eight leading whitened coordinates of each embedding, one row per coordinate."""
+    whitened = whitening.whiten(read_table(spark, base, "embeddings"), components=8)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return whitened.select("id", "n", "deviation", "identity_error", each) \
+        .select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation",
+                "part.whitened", "part.explained", "identity_error")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatewise.llm import (alignment, contamination, language, licenses, mixing, passages, quality, simhash, token_counts,
                           token_files, vectors, whitening)
+from gatewise.llm import quality_rules as rules
 from gatewise.session import new_folder, stored
 from gatewise.sources.tables import read_table
 
@@ -117,3 +118,11 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return whitened.select("id", "n", "deviation", "identity_error", each) \
         .select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation",
                 "part.whitened", "part.explained", "identity_error")
+
+
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Quality counts of each document, and whether it is kept: long enough, not repetitive, and likelier good than bad."""
+    rated = rules.quality_by_rules(read_table(spark, base, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return rated.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")

@@ -10,13 +10,16 @@ pass; bucket edges only affect balance.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BUCKET_BITS = 12
+ROWS_PER_BUCKET = 100_000
+MOST_EDGES = 1 << 12
 
 
 def _ordered(cols: Sequence[str], descending: bool) -> list[Column]:
@@ -55,21 +58,39 @@ def hash_key(seed: int | str, key_cols: Sequence[str]) -> Column:
 
 
 def random_rank(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str], seed: int | str,
-                rank_col: str = "rank", bits: int = HASH_BUCKET_BITS) -> DataFrame:
+                rows: int, rank_col: str = "rank") -> DataFrame:
     """1-based rank of each row within its group in a seeded random order.
 
     The order is the unsigned value of ``xxhash64(seed, key)``, then the key;
-    the top ``bits`` of the hash form the buckets.
+    the top bits of the hash form the buckets, of which there are more the more
+    ``rows`` the table has.
     """
+    bits = (rows // ROWS_PER_BUCKET).bit_length()
     h = "_h"
     b = "_hb"
     staged = df.withColumn(h, hash_key(seed, key_cols)) \
-        .withColumn(b, F.shiftrightunsigned(F.col(h), 64 - bits)) \
+        .withColumn(b, F.shiftrightunsigned(F.col(h), 64 - bits) if bits else F.lit(0)) \
         .withColumn("_one", F.lit(1).cast("long"))
     ranked = running_totals(staged, group_cols, b, [h, *key_cols], ["_one"], prefix="_cum")
     return ranked.withColumnRenamed("_cum_one", rank_col).drop(h, b, "_one")
 
 
+def with_balanced_buckets(df: DataFrame, value_col: str, bucket_col: str) -> DataFrame:
+    """Add a bucket index that never decreases with a double column, with about equally many rows in each bucket.
+
+    The edges are approximate quantiles, so they follow the values however
+    closely these lie together; their number grows with the rows. ``df`` should be
+    stored, as it is read up to three times. Rows are expected to have a value.
+    """
+    parts = min(MOST_EDGES, math.ceil(df.count() / ROWS_PER_BUCKET))
+    if parts <= 1:
+        return df.withColumn(bucket_col, F.lit(0.0))
+    edges = df.approxQuantile(value_col, [i / parts for i in range(1, parts)], 0.25 / parts)
+    splits = [-math.inf, *sorted({e for e in edges if math.isfinite(e)}), math.inf]
+    return Bucketizer(splits=splits, inputCol=value_col, outputCol=bucket_col).transform(df) if len(splits) > 2 \
+        else df.withColumn(bucket_col, F.lit(0.0))
+
+
 def value_bucket(c: str | Column, bits: int = 12) -> Column:
     """A bucket index that never decreases as a double column grows, with no pre-pass.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewise.functions.columns import ratio
-from gatewise.functions.ordering import running_totals, value_bucket
+from gatewise.functions.ordering import running_totals, value_bucket, with_balanced_buckets
 from gatewise.session import stored
 
 SWEEP_STEPS = 100  # thresholds k / 100 for k = 1 .. 99
@@ -165,9 +165,8 @@ def score_counts(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "s
 
 
 def _descending_totals(counts: DataFrame, by: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """Running positive and negative counts over scores from high to low (inclusive)."""
-    bucketed = counts.withColumn("_sb", value_bucket("score"))
-    return running_totals(bucketed, by, "_sb", ["score"], ["pos", "neg", *extra], descending=True)
+    """Running positive and negative counts over the scores of a stored table from high to low (inclusive)."""
+    return running_totals(with_balanced_buckets(counts, "score", "_sb"), by, "_sb", ["score"], ["pos", "neg", *extra], descending=True)
 
 
 def _class_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -185,7 +184,7 @@ def ranking_summary(df: DataFrame, by: Sequence[str], y: str = "y", score: str =
     labels occur.
     """
     by = list(by)
-    ranked = _descending_totals(score_counts(df, by, y, score), by)
+    ranked = _descending_totals(stored(score_counts(df, by, y, score), "score-counts"), by)
     sums = ranked.groupBy(*by).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * F.col("cum_neg")).alias("_s1"),

@@ -104,7 +104,7 @@ def stratified_split(df: DataFrame, label: str, key: str, ratios: Sequence[float
     spark = df.sparkSession
     quota_df = spark.createDataFrame([(c, q["test"], q["val"]) for c, q in quotas.items()],
                                      f"{label} int, _n_test long, _n_val long")
-    ranked = random_rank(df, [label], [key], seed, "_rank")
+    ranked = random_rank(df, [label], [key], seed, sum(counts.values()), "_rank")
     # One row per class: a broadcast of known, tiny size.
     joined = ranked.join(F.broadcast(quota_df), label)
     split = (F.when(F.col("_rank") <= F.col("_n_test"), F.lit("test"))
@@ -125,9 +125,11 @@ def split_summary(split_df: DataFrame, label: str) -> DataFrame:
 def stratified_sample(df: DataFrame, label: str, key: str, fraction: float, seed: int = 42) -> DataFrame:
     """Exactly round-half-to-even(fraction * n_c) rows of every class, without replacement."""
     labelled = df.filter(F.col(label).isNotNull())
-    sizes = labelled.groupBy(label).agg(F.bround(F.count(F.lit(1)) * F.lit(float(fraction))).alias("_quota"))
-    ranked = random_rank(labelled, [label], [key], seed, "_rank")
+    counts = class_counts(labelled, label)
     # One row per class; adaptive execution broadcasts it.
+    sizes = df.sparkSession.createDataFrame([(c, round(n * float(fraction))) for c, n in counts.items()],
+                                            f"{label} {df.schema[label].dataType.simpleString()}, _quota long")
+    ranked = random_rank(labelled, [label], [key], seed, sum(counts.values()), "_rank")
     return ranked.join(sizes, label).filter(F.col("_rank") <= F.col("_quota")).drop("_rank", "_quota")
 
 
@@ -142,7 +144,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
 
 def assign_batches(df: DataFrame, key: str, batch_size: int = 64, seed: int = 42, epoch: int = 0) -> DataFrame:
     """Add ``batch`` = floor((position - 1) / batch_size) in an order shuffled by seed and epoch."""
-    ranked = random_rank(df, [], [key], f"{seed}:{epoch}", "_pos")
+    ranked = random_rank(df, [], [key], f"{seed}:{epoch}", df.count(), "_pos")
     return ranked.withColumn("batch", F.floor((F.col("_pos") - 1) / batch_size).cast("long")).drop("_pos")
 
 

@@ -1,22 +1,22 @@
 """Table profiling: types, missing values, distinct values and numeric summaries.
 
 Missing means NULL, or NaN in floating columns. Wide statistics are computed
-in one aggregation over the table; per-value work (distinct values, exact
-quantiles) runs on the long form (column, value), which Spark combines map-side
-before shuffling.
+in one aggregation over the table, exact quantiles in a few. Distinct values are
+counted on the long form (column, value), which Spark combines map-side before
+shuffling, or with bitmaps where whole numbers fill their range.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatewise.functions.columns import is_missing, nan_to_null, type_class
-from gatewise.functions.ordering import value_bucket
-from gatewise.session import stored
+from gatewise.operators.quantiles import exact_quantiles, value_ranges
 
 
 class EmptyInputError(ValueError):
@@ -140,13 +140,33 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parts
 
 
+def _dense_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Distinct values of those whole-number columns that fill their range well enough, counted with bitmaps.
+
+    A bitmap takes one bit for every number between the least and the largest
+    value. It is used where that is less than the values themselves would take,
+    so ids are counted without sending each of them through a shuffle.
+    """
+    whole = {c: _whole(df, c) for c in columns if isinstance(df.schema[c].dataType, WHOLE_TYPES)}
+    ranges = value_ranges(df, whole) if whole else {}
+    dense = {c: r for c, r in ranges.items() if r.count and r.high - r.low < 64 * r.count}
+    if not dense:
+        return {}
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), (whole[c] - F.lit(r.low) + 1).alias("value")) for c, r in dense.items()])
+    bits = df.select(F.inline(cells)).filter(F.col("value").isNotNull()) \
+        .groupBy("column", F.bitmap_bucket_number("value").alias("part")) \
+        .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("value"))).alias("n"))
+    return {r["column"]: r["n"] for r in bits.groupBy("column").agg(F.sum("n").alias("n")).collect()}
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column, n_unique): distinct present values; -0.0 equals 0.0, repeats add nothing."""
     columns = list(columns or df.columns)
-    out = None
-    for part in _long_values(df, columns):
+    dense = _dense_counts(df, columns)
+    out = df.sparkSession.createDataFrame(list(dense.items()), "column string, n_unique long")
+    for part in _long_values(df, [c for c in columns if c not in dense]):
         counted = part.select("column", "value").distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n_unique"))
-        out = counted if out is None else out.unionByName(counted)
+        out = out.unionByName(counted)
     present = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     return present.join(out, "column", "left").fillna(0, subset=["n_unique"])
 
@@ -166,92 +186,42 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     return names.join(out, "column", "left").fillna(0, subset=["n_unique_approx"])
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, value, c): each distinct present value of the numeric ``columns`` and its count.
-
-    Repeated values collapse map-side, so the shuffle carries at most one row
-    per distinct value and task.
-    """
-    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), _comparable(df, c).alias("value"))
-                                          for c in columns]))).filter(F.col("value").isNotNull())
-    return values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
-
-
-def exact_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """(column, n, q<i>...) exact quantiles with linear interpolation at position q (n - 1).
-
-    ``counts`` is a :func:`value_counts` table. Distinct values fall into
-    ordered buckets of their distance from the column's minimum
-    (:func:`value_bucket`), which also spreads large ids; per-bucket totals and their running
-    offsets locate the few buckets that hold the wanted ranks, and only the
-    values of those buckets are sorted. No column is sorted as a whole.
-    """
-    lowest = counts.filter(F.abs("value") < float("inf")).groupBy("column").agg(F.min("value").alias("_low"))
-    # One row per column, so the broadcast stays small however many rows there are.
-    bucketed = counts.join(F.broadcast(lowest), "column", "left") \
-        .withColumn("_vb", value_bucket(F.col("value") - F.coalesce("_low", F.lit(0.0)))).drop("_low")
-    totals = bucketed.groupBy("column", "_vb").agg(F.sum("c").alias("_tot"))
-    before = Window.partitionBy("column").orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("column", "_vb", "_tot", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    sizes = totals.groupBy("column").agg(F.sum("_tot").alias("n"))
-    targets = sizes.select("column", "n", F.posexplode(F.array(*[F.lit(float(q)) for q in probs])).alias("qi", "q")) \
-        .withColumn("pos", F.col("q") * (F.col("n") - 1)) \
-        .withColumn("lo", F.floor("pos")).withColumn("hi", F.ceil("pos"))
-    wanted = targets.select("column", F.explode(F.array("lo", "hi")).alias("_rank"))
-    # A handful of ranks per column meet the bucket table of that column.
-    holding = wanted.join(offsets, "column").filter(
-        (F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_tot"))) \
-        .select("column", "_vb", "_off").distinct()
-    inside = Window.partitionBy("column", "_vb").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.join(holding, ["column", "_vb"], "inner") \
-        .withColumn("cum_c", F.col("_off") + F.sum("c").over(inside))
-    first_rank = F.col("cum_c") - F.col("c")
-    lo_covered = (F.col("lo") >= first_rank) & (F.col("lo") < F.col("cum_c"))
-    hi_covered = (F.col("hi") >= first_rank) & (F.col("hi") < F.col("cum_c"))
-    hits = ranked.join(targets, "column").filter(lo_covered | hi_covered)
-    per_q = hits.groupBy("column", "n", "qi", "pos", "lo").agg(
-        F.max(F.when(lo_covered, F.col("value"))).alias("v_lo"),
-        F.max(F.when(hi_covered, F.col("value"))).alias("v_hi"))
-    interp = per_q.withColumn("v", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.col("lo")))
-    out = interp.groupBy("column", "n").pivot("qi", list(range(len(probs)))).agg(F.first("v"))
-    return out.select("column", "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
-
-
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if type_class(f.dataType) == "numeric"]
 
 
-def summarize_counts(counts: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """(column, count, n_unique, mean, std, min, max, q<i>...) from a value-count table.
+def numeric_summary(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """(column, count, mean, std, min, max, q<i>...) over present values, from a few passes over the rows.
 
-    Mean and variance are summed over values shifted by the column minimum,
-    so large identifiers keep their digits and the squares do not cancel.
+    Only sums and counts are shuffled, never the values. Mean and variance are
+    summed over values shifted by the column minimum, so large identifiers keep
+    their digits and the squares do not cancel.
     """
-    counts = stored(counts, "value-counts")
-    first = counts.groupBy("column").agg(
-        F.sum("c").alias("count"), F.count(F.lit(1)).alias("n_unique"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    shifted = F.col("value") - F.col("min")
-    moments = counts.join(first.select("column", "min"), "column").groupBy("column").agg(
-        F.sum(F.col("c") * shifted).alias("_s1"), F.sum(F.col("c") * shifted * shifted).alias("_s2"))
-    n = F.col("count").cast("double")
-    mean = F.col("min") + F.col("_s1") / n
-    var = F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), F.lit(0.0))
-    std = F.when(F.col("count") >= 2, F.sqrt(var))
-    quantiles = exact_quantiles(counts, probs).drop("n")
-    return first.join(moments, "column").join(quantiles, "column").select(
-        "column", "count", "n_unique", mean.alias("mean"), std.alias("std"), "min", "max",
-        *[f"q{i}" for i in range(len(probs))])
+    values = {name: _comparable(df, name) for name in columns}
+    ranges = value_ranges(df, values)
+    quantiles = exact_quantiles(df, values, probs, ranges)
+    some = [name for name in columns if ranges[name].count]
+    shifted = [values[name] - F.lit(ranges[name].low) for name in some]
+    sums = df.agg(*[F.sum(x) for x in shifted], *[F.sum(x * x) for x in shifted]).first() if some else ()
+    rows = []
+    for name in columns:
+        n, low, high = ranges[name]
+        mean = std = None
+        if n:
+            first, second = sums[some.index(name)], sums[some.index(name) + len(some)]
+            mean = low + first / n
+            variance = (second - first * first / n) / (n - 1) if n > 1 else None
+            std = None if variance is None else math.sqrt(0.0 if variance < 0 else variance)
+        rows.append((name, n, mean, std, low, high, *quantiles[name]))
+    fields = ", ".join(f"{c} double" for c in ("mean", "std", "min", "max", *[f"q{i}" for i in range(len(probs))]))
+    return df.sparkSession.createDataFrame(rows, f"column string, count long, {fields}")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column, count, mean, std, min, p25, p50, p75, max) over present values."""
-    columns = list(columns or numeric_columns(df))
-    stats = summarize_counts(value_counts(df, columns))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    return names.join(stats, "column", "left").select(
-        "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
-        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
+    return numeric_summary(df, list(columns or numeric_columns(df))).select(
+        "column", "count", "mean", "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"), "max")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -286,11 +256,8 @@ def profile(df: DataFrame) -> DataFrame:
     meta = spark.createDataFrame(_schema_rows(df), "position int, column string, type string, type_class string")
     counts = spark.createDataFrame([(c, first[c]) for c in df.columns], "column string, non_null long")
     distinct = distinct_counts(df)
-    if numbers := numeric_columns(df):
-        stats = summarize_counts(value_counts(df, numbers), [0.5]).select(
-            "column", "mean", "std", "min", F.col("q0").alias("p50"), "max")
-    else:
-        stats = spark.createDataFrame([], "column string, mean double, std double, min double, p50 double, max double")
+    stats = numeric_summary(df, numeric_columns(df), [0.5]) \
+        .select("column", "mean", "std", "min", F.col("q0").alias("p50"), "max")
     return (meta.join(counts, "column").join(distinct, "column", "left").join(stats, "column", "left")
             .select("position", "column", "type", "type_class", "non_null",
                     (F.lit(rows) - F.col("non_null")).alias("missing"), "n_unique", "mean", "std", "min", "p50", "max"))

@@ -38,19 +38,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which the driver and all executors share.
 
     A single machine may leave the setting out: a fresh temporary folder then
-    takes its place. On a cluster executors could not read such a folder, so
-    the missing setting is an error there.
+    takes its place for as long as the Spark context lives. On a cluster
+    executors could not read such a folder, so the missing setting is an error there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        master = spark.sparkContext.master
-        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
-            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
-        path = tempfile.mkdtemp(prefix="gatewise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    context, path = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if not path and context.getCheckpointDir() is None:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {context.master} share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gatewise-ckpt-"))
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return path or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

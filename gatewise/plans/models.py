@@ -10,8 +10,9 @@ from gatewise.operators import metrics as M
 from gatewise.operators import network as N
 from gatewise.operators import prepare as R
 from gatewise.plans.monitoring import evaluation_record
-from gatewise.session import stored
+from gatewise.session import new_folder, stored
 from gatewise.sources.bundles import load_bundles
+from gatewise.sources.registry import newest_model, shared_registry
 from gatewise.sources.runs import write_outputs
 from gatewise.sources.tables import current_transactions, labelled_transactions, read_table
 
@@ -36,14 +37,14 @@ def feature_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Norm kind, widths and consistency flags of every saved bundle, written as a table."""
-    return stored(N.bundle_report(read_table(spark, base_dir, "model_bundles"),
-                                  read_table(spark, base_dir, "model_weights")), "bundle-report")
+    """Norm kind, widths and consistency flags of every saved bundle; the usable ones are written for scoring jobs to load."""
+    return save_checked_bundles(spark, base_dir, new_folder(spark, "checked-bundles"))
 
 
 def save_checked_bundles(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Persist bundles whose tensors fit their features, with the report, for scoring jobs to load."""
-    report = check_model_bundle(spark, base_dir)
+    report = stored(N.bundle_report(read_table(spark, base_dir, "model_bundles"),
+                                    read_table(spark, base_dir, "model_weights")), "bundle-report")
     ok = report.filter("width_ok AND shapes_ok").select("model_id")
     read_table(spark, base_dir, "model_bundles").join(ok, "model_id", "left_semi") \
         .write.mode("errorifexists").parquet(f"{out_dir}/model_bundles.parquet")
@@ -60,6 +61,13 @@ def score_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(N.score(cur, list(bundles.values())), "scored-transactions")
 
 
+def score_with_newest(spark: SparkSession, base_dir: str, registry: str | None = None) -> DataFrame:
+    """Probabilities and prediction of every current transaction under the model published last, written as a table."""
+    bundle = newest_model(spark, registry or shared_registry(spark))
+    cur = current_transactions(read_table(spark, base_dir, "card_txns"), bundle.feature_names)
+    return stored(N.score(cur, [bundle]).select("model_id", "id", "prob0", "prob1", "y_pred"), "scored-transactions")
+
+
 def _scored_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     bundles = load_bundles(spark, base_dir)
     lab = labelled_transactions(read_table(spark, base_dir, "card_txns"), _features(bundles))
@@ -67,29 +75,29 @@ def _scored_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Evaluation record of every saved model over labelled current transactions, written as a table."""
-    scored = stored(_scored_labelled(spark, base_dir), "scored")
-    skipped = scored.groupBy("model_id").agg(F.count_if(F.col("prob1").isNull()).alias("n_skipped"))
-    kept = scored.filter(F.col("prob1").isNotNull()).select(
-        "model_id", F.col("id").alias("txn_id"), F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"),
-        F.col("prob0").alias("p0"), F.col("prob1").alias("p1"))
-    record = evaluation_record(kept, ["model_id"])
-    cols = record.columns
-    return stored(record.join(skipped, "model_id", "right").select(
-        "model_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "n_skipped",
-        *[c for c in cols if c not in ("model_id", "n")]), "model-evaluation")
+    """Evaluation record of every saved model over labelled current transactions.
+
+    Its sweep, predictions, confusion matrix, class report and curves are written beside it.
+    """
+    written = evaluate_and_write(spark, base_dir, new_folder(spark, "model-evaluation"), "latest")
+    return spark.read.parquet(written["evaluation"])
 
 
 def evaluate_sample(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_MODEL,
                     fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Spot-check evaluation of one model on an exact stratified sample: sample sizes, confusion counts, class-1 metrics."""
+    """Spot-check evaluation of one model on an exact stratified sample: sample sizes, confusion counts, class-1 metrics.
+
+    The sample's class distribution and classification report are written as tables.
+    """
     bundle = load_bundles(spark, base_dir, [model_id])[model_id]
     cur = current_transactions(read_table(spark, base_dir, "card_txns"), [LABEL, *bundle.feature_names])
     sample = stored(R.stratified_sample(cur, LABEL, "id", fraction, seed), "sample")
+    stored(R.class_distribution(sample, LABEL), "sample-classes")
     sizes = sample.agg(F.count_if(F.col(LABEL) == 0).alias("n_neg_sampled"),
                        F.count_if(F.col(LABEL) == 1).alias("n_pos_sampled"))
-    scored = N.score(sample, [bundle], extra=[LABEL]).filter(F.col("prob1").isNotNull()) \
-        .select(F.lit(1).alias("_g"), F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"))
+    scored = stored(N.score(sample, [bundle], extra=[LABEL]).filter(F.col("prob1").isNotNull()) \
+                    .select(F.lit(1).alias("_g"), F.col(LABEL).alias("y"), F.col("y_pred").alias("pred")), "sample-scores")
+    stored(M.classification_report(scored, ["_g"]).drop("_g"), "sample-report")
     counts = M.binary_counts(scored, ["_g"])
     quality = M.binary_metrics(scored, ["_g"])
     out = counts.join(quality, "_g").select(
@@ -145,19 +153,22 @@ def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id:
 
     Tables: evaluation record, threshold sweep, predictions, confusion matrix,
     classification report, ROC and PR curves, each per model on the detected
-    positive column.
+    positive column. Rows without a score are only counted.
     """
-    scored = _scored_labelled(spark, base_dir).filter(F.col("prob1").isNotNull()).select(
+    scored = stored(_scored_labelled(spark, base_dir).select(
         "model_id", F.col("id").alias("txn_id"), F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"),
-        F.col("prob0").alias("p0"), F.col("prob1").alias("p1"))
-    scored = scored.checkpoint()
+        F.col("prob0").alias("p0"), F.col("prob1").alias("p1")), "scored")
     by = ["model_id"]
+    skipped = scored.groupBy(*by).agg(F.count_if(F.col("p1").isNull()).alias("n_skipped"))
+    scored = scored.filter(F.col("p1").isNotNull())
     record = evaluation_record(scored, by)
-    pos = M.positive_column(scored, by).select(*by, "pos_index")
-    with_pos = scored.join(pos, by).withColumn(
+    record = stored(record.join(skipped, by, "right").select(
+        *by, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "n_skipped",
+        *[c for c in record.columns if c not in ("model_id", "n")]), "evaluation")
+    with_pos = scored.join(record.select(*by, "pos_index"), by).withColumn(
         "prob_pos", F.when(F.col("pos_index") == 0, F.col("p0")).otherwise(F.col("p1")))
     sweep = M.threshold_sweep(with_pos, by, score="prob_pos")
-    best = M.best_threshold(sweep, by).select(*by, F.col("threshold").alias("_t"))
+    best = record.select(*by, F.col("best_threshold").alias("_t"))
     predictions = with_pos.join(best, by, "left").select(
         "model_id", "txn_id", F.col("y").alias("y_true"), F.col("pred").alias("y_pred"), "prob_pos",
         F.when(F.col("_t").isNotNull(), (F.col("prob_pos") >= F.col("_t")).cast("int")).alias("y_pred_at_best"))
@@ -171,14 +182,3 @@ def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id:
 def write_scored(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the batch-scored table, partitioned by model."""
     score_transactions(spark, base_dir).write.mode("errorifexists").partitionBy("model_id").parquet(out_dir)
-
-
-def sample_reports(spark: SparkSession, base_dir: str, model_id: str = SAMPLE_MODEL,
-                   fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Class distribution and classification report of the spot-check sample."""
-    bundle = load_bundles(spark, base_dir, [model_id])[model_id]
-    cur = current_transactions(read_table(spark, base_dir, "card_txns"), [LABEL, *bundle.feature_names])
-    sample = stored(R.stratified_sample(cur, LABEL, "id", fraction, seed), "sample")
-    scored = N.score(sample, [bundle], extra=[LABEL]).filter(F.col("prob1").isNotNull()) \
-        .select("model_id", F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"))
-    return R.class_distribution(sample, LABEL), M.classification_report(scored, ["model_id"])

@@ -56,9 +56,11 @@ def apply_scaler(spark: SparkSession, base_dir: str, model_id: str = "gru_ln_h16
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train, validation or test for each labelled current transaction, exact per-class sizes; written as a table."""
-    labelled = labelled_transactions(_txns(spark, base_dir)).select("id", LABEL)
-    return stored(R.stratified_split(labelled, LABEL, "id", RATIOS, SEED).select("id", LABEL, "split"), "split")
+    """Train, validation or test for each labelled current transaction, exact per-class sizes; written with a folder per split."""
+    labelled, path = stored(labelled_transactions(_txns(spark, base_dir)).select("id", LABEL), "labelled"), new_folder(spark, "split")
+    R.stratified_split(labelled, LABEL, "id", RATIOS, SEED).select("id", LABEL, "split") \
+        .write.partitionBy("split").parquet(path)
+    return spark.read.parquet(path)
 
 
 def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,8 +96,8 @@ def prepare_training_data_report(spark: SparkSession, base_dir: str) -> DataFram
     out, txns = new_folder(spark, "prepared"), _txns(spark, base_dir)
     report = write_prepared(spark, txns, out)
     expected = labelled_transactions(txns).count()
-    written = {name: spark.read.parquet(f"{out}/{name}").count() for name in ("processed", "splits")}
-    if set(written.values()) != {expected}:
+    written = spark.read.parquet(f"{out}/processed").count()
+    if written != expected:
         raise ValueError(f"{expected} labelled transactions, but wrote {written}")
     return report
 
@@ -124,25 +126,29 @@ def prepared_table(txns: DataFrame, features: list[str] = MODEL_FEATURES, label:
 
 
 def write_prepared(spark: SparkSession, txns: DataFrame, out_dir: str) -> DataFrame:
-    """Write the processed table, the scaler and the split folders; return the split report.
+    """Write the processed table, the scaler and the split report, which is also returned.
 
-    ``processed/`` holds all rows, ``splits/split=<name>/`` one folder per
-    split (written in one pass with ``partitionBy``), ``scaler/`` the fitted
-    (feature, min, max) table. The returned report reconciles the split sizes
-    with the input total.
+    ``processed/`` holds all rows in one folder per split (``split=train`` and so
+    on), ``scaler/`` the fitted (feature, min, max) table, and ``report/`` the size
+    and class counts of each split with their total.
     """
     table, scaler = prepared_table(txns)
-    table.write.mode("errorifexists").parquet(f"{out_dir}/processed")
-    table = spark.read.parquet(f"{out_dir}/processed")
-    table.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/splits")
+    table.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/processed")
     spark.createDataFrame(scaler, "feature string, min double, max double") \
         .write.mode("errorifexists").parquet(f"{out_dir}/scaler")
-    return R.split_summary(spark.read.parquet(f"{out_dir}/splits"), LABEL)
+    R.split_summary(spark.read.parquet(f"{out_dir}/processed"), LABEL).write.parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
 
 
 def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean current-transaction table: latest valid version per id."""
-    return _upsert(_txns(spark, base_dir))[0].drop("lowest_class", "highest_class", "deliveries")
+    """Clean current-transaction table: latest valid version per id.
+
+    The clean table is written with its delivery history, so that later
+    deliveries can be merged into it, and the rejected rows with the rules they break.
+    """
+    clean, rejected = _upsert(_txns(spark, base_dir))
+    stored(rejected, "transaction-quarantine")
+    return stored(clean, "clean-transactions").drop("lowest_class", "highest_class", "deliveries")
 
 
 def label_corrections(spark: SparkSession, base_dir: str) -> DataFrame:

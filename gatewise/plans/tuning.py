@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewise.operators import trials as T
-from gatewise.session import stored
+from gatewise.session import new_folder, stored
 from gatewise.sources.runs import append_records, read_records
 from gatewise.sources.tables import read_table
 
@@ -14,9 +14,14 @@ def _trials(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trials")
 
 
-def consolidate_trial_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One flat row per study and trial, written as a table."""
-    return stored(T.consolidate(_trials(spark, base_dir)), "trial-records")
+def consolidate_trial_records(spark: SparkSession, base_dir: str, run_table: str | None = None) -> DataFrame:
+    """Append one flat row per study and trial to a run table, and read all runs back from there.
+
+    Without ``run_table`` the records go to a new one. A trial recorded again counts with its latest record.
+    """
+    run_table = run_table or new_folder(spark, "trial-records")
+    append_records(T.consolidate(_trials(spark, base_dir)), run_table, ["study_name"])
+    return read_records(spark, run_table, ["study_name", "trial_number"])
 
 
 def rank_trials(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,12 +54,6 @@ def early_stopping_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.early_stopping_trace(read_table(spark, base_dir, "epoch_history"))
 
 
-def record_trials(spark: SparkSession, base_dir: str, run_table: str) -> DataFrame:
-    """Append the consolidated trial records to a run table partitioned by study and read all runs back."""
-    append_records(consolidate_trial_records(spark, base_dir), run_table, ["study_name"])
-    return read_records(spark, run_table, ["study_name", "trial_number"])
-
-
 def record_studies(spark: SparkSession, base_dir: str, run_table: str) -> DataFrame:
     """Append one study record (best parameters and value) per study and read them back."""
     append_records(study_summary(spark, base_dir), run_table, ["study_name"])

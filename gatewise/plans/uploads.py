@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewise import LABEL
 from gatewise.operators import metrics as M
 from gatewise.operators import network as N
-from gatewise.session import stored
+from gatewise.session import new_folder, stored
 from gatewise.sources import csv_uploads as U
 from gatewise.sources.bundles import load_bundles
+from gatewise.sources.runs import write_outputs
 from gatewise.sources.tables import read_table
 
 UPLOAD_MODEL = "gru_ln_h16_l2"
@@ -20,8 +22,13 @@ def _uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed transaction rows of every good upload line, written as a table."""
-    return stored(U.load_uploads(_uploads(spark, base_dir))[0], "parsed-uploads")
+    """Typed transaction rows of every good upload line.
+
+    They are written as a table, as are the lines that can't be parsed, with the
+    reason, and which columns each header lacks or has beyond the known ones.
+    """
+    written = write_uploads(_uploads(spark, base_dir), new_folder(spark, "uploads"))
+    return spark.read.parquet(written["parsed"])
 
 
 def upload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,14 +45,15 @@ def upload_schema_report(spark: SparkSession, base_dir: str, model_id: str = UPL
 def score_uploads(spark: SparkSession, base_dir: str, model_id: str = UPLOAD_MODEL) -> DataFrame:
     """Scores of the good lines of every upload whose header has all the model's features.
 
-    Uploads lacking a feature are rejected whole (see :func:`upload_schema_report`);
-    values are model-ready, so no scaler is applied.
+    Uploads lacking a feature are rejected whole. The missing and extra columns of
+    every upload, and whether it was accepted, are written as a table. Values are
+    model-ready, so no scaler is applied.
     """
     bundle = load_bundles(spark, base_dir, [model_id])[model_id]
     uploads = _uploads(spark, base_dir)
     header_table = U.headers(uploads)
-    accepted = U.schema_report(header_table, bundle.feature_names, bundle.label_col) \
-        .filter("accepted").select("upload_id")
+    report = stored(U.schema_report(header_table, bundle.feature_names, bundle.label_col), "upload-report")
+    accepted = report.filter("accepted").select("upload_id")
     # Lines of rejected uploads are dropped before parsing.
     lines = U.data_lines(uploads).join(accepted, "upload_id", "left_semi")
     good, _ = U.parse_lines(lines, header_table)
@@ -88,9 +96,9 @@ def evaluate_uploads(spark: SparkSession, base_dir: str, model_id: str = UPLOAD_
         *[zero(c).alias(c) for c in ("n_scored", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")])
 
 
-def write_uploads(spark: SparkSession, base_dir: str, out_dir: str, model_id: str = UPLOAD_MODEL) -> dict[str, str]:
+def write_uploads(uploads: DataFrame, out_dir: str) -> dict[str, str]:
     """Write parsed rows, the quarantine with reasons and the per-upload header report."""
-    from gatewise.sources.runs import write_outputs
-    good, bad = U.load_uploads(_uploads(spark, base_dir))
+    good, bad = U.load_uploads(uploads)
+    known = [c for c in good.columns if c not in ("upload_id", "line_no", LABEL)]
     return write_outputs({"parsed": good, "quarantine": bad,
-                          "header_report": upload_schema_report(spark, base_dir, model_id)}, out_dir, "uploads")
+                          "header_report": U.schema_report(U.headers(uploads), known, LABEL)}, out_dir, "uploads")

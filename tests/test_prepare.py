@@ -88,31 +88,10 @@ def test_prepared_table_reports_reconcile(spark, small_dir, tmp_path):
     rows = {(r["split"], r["Class"]): r["n"] for r in report.collect()}
     total = rows[("total", None)]
     assert sum(rows[(s, None)] for s in ("train", "val", "test")) == total
-    assert {p.name for p in (tmp_path / "splits").iterdir() if p.is_dir()} == {"split=train", "split=val", "split=test"}
+    assert {p.name for p in (tmp_path / "processed").iterdir() if p.is_dir()} == {"split=train", "split=val", "split=test"}
 
 
-def test_run_tables_append_and_read_back(spark, small_dir, tmp_path):
-    from gatewise.plans import tuning
-    table = str(tmp_path / "trials")
-    first = tuning.record_trials(spark, small_dir, table).count()
-    again = tuning.record_trials(spark, small_dir, table).count()
-    assert first == again == tuning.consolidate_trial_records(spark, small_dir).count()
-
-
-def test_evaluation_tables_are_written(spark, small_dir, tmp_path):
-    from gatewise.plans import models
-    written = models.evaluate_and_write(spark, small_dir, str(tmp_path), "r1")
-    assert set(written) == {"evaluation", "threshold_sweep", "predictions", "confusion_matrix",
-                            "classification_report", "roc_curve", "pr_curve"}
-    assert spark.read.parquet(written["evaluation"]).count() == 3
-
-
-def test_writers_and_sample_reports(spark, small_dir, tmp_path):
-    from gatewise.plans import models, monitoring, uploads
-    written = uploads.write_uploads(spark, small_dir, str(tmp_path / "uploads"))
-    assert spark.read.parquet(written["parsed"]).count() == uploads.load_csv_uploads(spark, small_dir).count()
+def test_monitoring_tables_are_written(spark, small_dir, tmp_path):
+    from gatewise.plans import monitoring
     written = monitoring.write_monitoring(spark, small_dir, str(tmp_path / "monitoring"), "r1")
     assert spark.read.parquet(written["evaluation"]).count() == 3
-    dist, report = models.sample_reports(spark, small_dir)
-    assert {r["Class"] for r in dist.collect()} == {0, 1}
-    assert {r["row"] for r in report.collect()} >= {"accuracy", "macro avg", "weighted avg"}

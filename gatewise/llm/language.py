@@ -16,7 +16,6 @@ from gatewise.llm.words import text_slices
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (2, 3)
 BUCKETS = 1 << 16
-MAX_LANGUAGES = 256
 _UNUSED = BUCKETS  # n-grams that cross a text border or hold no letter
 
 
@@ -67,14 +66,16 @@ class LanguageModel:
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
         grams, chars, n_letters = _ngrams(data, offsets)
-        score = np.zeros((len(offsets) - 1, len(self.languages)))
-        for i, weights in enumerate(self.log_likelihood):
-            for row in grams:
-                score[:, i] += _sums(weights[row], chars)
+        n = len(offsets) - 1
         if not self.languages:
-            return [UNDETERMINED] * len(score), np.zeros(len(score))
-        best = score.argmax(axis=1)
-        share = 1 / np.exp(score - score.max(axis=1, keepdims=True)).sum(axis=1)
+            return [UNDETERMINED] * n, np.zeros(n)
+        # One language after another, so memory doesn't grow with their number.
+        best, most, total = np.zeros(n, dtype=np.int64), np.full(n, -np.inf), np.full(n, -np.inf)
+        for i, weights in enumerate(self.log_likelihood):
+            score = sum(_sums(weights[row], chars) for row in grams)
+            best[score > most] = i
+            most, total = np.maximum(most, score), np.logaddexp(total, score)
+        share = np.exp(most - total)
         known = n_letters > 0
         return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)], np.where(known, share, 0.0)
 
@@ -85,33 +86,28 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     The sample goes by a hash of the text, so reruns agree. Rows without label
     or text teach nothing; with no labelled text at all, every prediction is
-    ``und``. More than 256 distinct labels raise an error.
+    ``und``. The model takes 256 KB for each language.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = {r["lang"]: r["n"] for r in
-             labelled.groupBy("lang").agg(F.count("*").alias("n")).limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} distinct values in {lang_col}")
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS + 1)))
-    code = {lang: i for i, lang in enumerate(languages)}
-    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, texts_per_language / sizes[lang])])
+    shares = labelled.sparkSession.createDataFrame(
+        [(lang, i, texts_per_language / sizes[lang]) for i, lang in enumerate(languages)], "lang string, code long, share double")
     unit = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.filter(unit < shares[F.col("lang")])
+    # One row for each language; adaptive execution broadcasts it.
+    sample = labelled.join(shares, "lang").filter(unit < F.col("share")).select("code", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(languages) * (BUCKETS + 1), dtype=np.int64)
         for batch in batches:
-            of_row, row = np.array([code[x] for x in batch["lang"].to_pylist()], dtype=np.int64), 0
+            of_row, row = batch["code"].to_numpy(), 0
             for data, offsets in text_slices(batch["text"]):
                 grams, chars, _ = _ngrams(data, offsets)
                 lang = np.repeat(of_row[row:row + len(offsets) - 1], np.diff(chars))
-                for g in grams:
-                    totals += np.bincount(lang * (BUCKETS + 1) + g, minlength=len(totals))
+                cells, n = np.unique(np.concatenate([lang * (BUCKETS + 1) + g for g in grams]), return_counts=True)
+                yield pa.record_batch({"cell": cells, "n": n})
                 row += len(offsets) - 1
-        cell = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cell, "n": totals[cell]})
 
     counts = sample.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(len(languages) * (BUCKETS + 1))

@@ -91,10 +91,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Words of each document that repeat benchmark passages, the items they come from, and the verdict."""
     docs = read_table(spark, base, "documents")
-    found = docs.select("doc_id", contamination.benchmark_matches(docs, read_table(spark, base, "benchmark")).alias("f"))
-    items = F.array_sort(F.array_distinct(F.transform("f.matches", lambda match: match["item"])))
-    rows = found.select("doc_id", "f.n_words", contamination.covered_words(F.col("f.matches")).alias("n_hit"),
-                        items.alias("items"))
+    found = contamination.with_benchmark_matches(docs, read_table(spark, base, "benchmark"), "found")
+    rows = found.select("doc_id", "found.n_words", contamination.covered_words(F.col("found.matches")).alias("n_hit"),
+                        F.array_sort("found.items").alias("items"))
     return rows.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                        contamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))

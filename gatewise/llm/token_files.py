@@ -28,6 +28,9 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
 REMEMBERED_PIECES = 1_500_000
 
+# Made-up texts on which a tokenizer must agree with the encoding by pieces.
+_PROBES = ["The cat's Hat, e.g. 3.14!  (see Fig. 2)\nline\ttab  end", "don't  stop... été, İz. A|b", " lead", "trail ", "x"]
+
 _CLOSING = byte_set(b".,;:!?$%&*#|")
 _ALNUM = byte_set(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]))
 
@@ -42,6 +45,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
     core = np.maximum.accumulate(np.where(_CLOSING[data], -1, np.arange(len(data))))[words.end - 1] + 1
     last, before = data[np.maximum(core - 1, 0)], data[np.maximum(core - 2, 0)]
     latin = (before >= 0xC3) & (before <= 0xC9) & (last >= 0x80) & ~((before == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+    latin &= (before != 0xC4) | (last != 0xB0)  # a lower-cased capital I with a dot ends in a combining mark
     split = (core > words.start) & (core < words.end) & (_ALNUM[last] | latin)
     place = np.concatenate([[0], np.cumsum(1 + split)])  # of each word among the pieces
     start, end = np.zeros(place[-1], np.int64), np.zeros(place[-1], np.int64)
@@ -55,7 +59,8 @@ class PieceEncoder:
 
     Such a tokenizer joins nothing across white space, nor letters with
     punctuation, so the ids of a text are those of its pieces in order, and the
-    library sees each distinct piece once.
+    library sees each distinct piece once. A tokenizer of another kind gets whole
+    texts; a few probes tell which it is.
     """
 
     def __init__(self, definition: str):
@@ -67,6 +72,14 @@ class PieceEncoder:
         self.ends_word = np.zeros(max(names.values()) + 1, dtype=bool)
         self.ends_word[[i for name, i in names.items() if suffix and name.endswith(suffix)]] = True
         self._forget()
+        self.by_pieces = True
+        probes = [np.frombuffer(text.encode(), np.uint8) for text in _PROBES]
+        self.by_pieces = all(np.array_equal(self.encode(data, np.array([0, len(data)]))[0], self._whole(data)) for data in probes)
+        self._forget()
+
+    def _whole(self, data: np.ndarray) -> np.ndarray:
+        """Ids of one text, straight from the library."""
+        return np.array([*self.tokenizer.encode(data.tobytes().decode(), add_special_tokens=False).ids, END_ID], dtype=np.int32)
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)  # sorted hashes of pieces; their ids are ids[begin:begin + length]
@@ -97,6 +110,9 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of one slice of texts, each text closed by the end id, and the offsets of the texts."""
+        if not self.by_pieces:
+            texts = [self._whole(data[i:j]) for i, j in zip(offsets[:-1], offsets[1:])]
+            return np.concatenate(texts), np.cumsum([0, *map(len, texts)])
         pieces = _pieces(data, offsets)
         distinct, first, of_piece = np.unique(pieces.hashes(), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_PIECES:

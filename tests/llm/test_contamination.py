@@ -1,10 +1,13 @@
+import hashlib
 import random
 import re
+import resource
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from gatewise.llm import contamination
-from gatewise.llm.contamination import benchmark_matches, covered_words
+from gatewise.llm import contamination, queries
+from gatewise.llm.contamination import covered_words, with_benchmark_matches
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -41,14 +44,11 @@ def made_up(spark):
 
 
 def check(docs, items, bench):
-    got = docs.select("text", benchmark_matches(docs, bench).alias("f")).select(
-        "text", "f.*", covered_words(F.col("f.matches")).alias("hit")).collect()
+    got = with_benchmark_matches(docs, bench).select("text", "found.*", covered_words(F.col("found.matches")).alias("hit")).collect()
     assert len(got) == docs.count()
     for r in got:
-        assert (r.n_words, r.hit, sorted({m.item for m in r.matches})) == brute(r.text, items), r.text
-        for m in r.matches:
-            run = words(r.text)[m.start:m.start + m.words]
-            assert any(str(i) == m.item and " ".join(run) in " ".join(words(t)) for i, t in items)
+        assert (r.n_words, r.hit, sorted(r["items"])) == brute(r.text, items), r.text
+        assert all(m.start + m.words <= r.n_words for m in r.matches)
 
 
 def test_windows_match_brute_force(spark, monkeypatch):
@@ -59,9 +59,31 @@ def test_windows_match_brute_force(spark, monkeypatch):
     check(docs, items, bench)
 
 
+def test_repetitive_texts_take_memory_in_proportion_to_their_length():
+    """Made-up texts of one word, where every window of the item stands at every place."""
+    text, item = pa.array(["aa " * 350_000, "b", "aa " * 12 + "b"]), "aa " * 1000
+    tests = contamination.TestWindows.of(["1", "2"], [item, item + "b"], 13)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    found = [contamination._shard_matches(w, tests) for w in contamination.words_of(text, contamination.LOWER_ALNUM)]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 1 << 20  # kilobytes
+    assert [tuple(map(list, f)) for f in found] == [([0], [0], [350_000], [0, 0], [0, 1]), ([1], [0], [13], [1], [1])]
+
+
+def test_query_digests_items_and_judges_by_share(spark, odd_dir):
+    items = [(r.item_id, r.text) for r in spark.read.parquet(f"{odd_dir}/benchmark.parquet").collect()]
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    rows = queries.benchmark_overlap(spark, odd_dir).collect()
+    assert len(rows) == len(texts)
+    for r in [r for r in rows if r.n_hit][:20] + [r for r in rows if not r.n_hit][:20]:
+        n_words, n_hit, found = brute(texts[r.doc_id], items)
+        assert (r.n_words, r.n_hit, r.n_items) == (n_words, n_hit, len(found))
+        assert r.items_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
+        assert r.contaminated == (n_hit > 0 and 20 * n_hit >= n_words)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, crowded, no_docs):
     bench = no_docs.select(F.col("doc_id").alias("item_id"), "text")
-    assert odd_docs.select(benchmark_matches(odd_docs, bench).alias("f")).filter(F.size("f.matches") > 0).count() == 0
+    assert with_benchmark_matches(odd_docs, bench).filter(F.size("found.matches") > 0).count() == 0
     items = odd_docs.filter("doc_id > 20").select(F.col("doc_id").alias("item_id"), "text")
-    assert crowded.select(benchmark_matches(crowded, items)).count() == crowded.count()
-    assert no_docs.select(benchmark_matches(no_docs, items)).count() == 0
+    assert with_benchmark_matches(crowded, items).count() == crowded.count()
+    assert with_benchmark_matches(no_docs, items).count() == 0

@@ -19,7 +19,7 @@ def tokenizer():
 
 
 def test_files_hold_the_ids_of_whole_texts(spark, odd_docs, tokenizer, tmp_path):
-    extra = ["It's ΣΑΣ'S don't.** <|endoftext|> a|b 3.14!! ½ été İstanbul", "中文。​字 naïve... '", "a.b. 'll?'", "a\x1cb \x1e\x85c\xa0d", "<|StartOfText|> ×. é. É! —. x—. 5. ٣. e\u0301. A's. s's' 'S!"]
+    extra = ["It's ΣΑΣ'S don't.** <|endoftext|> a|b 3.14!! ½ été İstanbul", "TÜRKİ.", "LİSTESİ, 2020", "中文。​字 naïve... '", "a.b. 'll?'", "a\x1cb \x1e\x85c\xa0d", "<|StartOfText|> ×. é. É! —. x—. 5. ٣. e\u0301. A's. s's' 'S!"]
     docs = odd_docs.union(spark.createDataFrame([(100 + i, t, None, None, 0) for i, t in enumerate(extra)], odd_docs.schema))
     path = str(tmp_path / "tokens")
     write_token_files(docs, path, TOKENIZER)
@@ -32,6 +32,14 @@ def test_files_hold_the_ids_of_whole_texts(spark, odd_docs, tokenizer, tmp_path)
     assert got == want
 
 
+def test_tokenizers_of_another_kind_get_whole_texts(odd_docs, tmp_path, spark):
+    other = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, path = Tokenizer.from_file(other), str(tmp_path / "tokens")
+    write_token_files(odd_docs, path, other)
+    want = sorted((str(r.doc_id), [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1]) for r in odd_docs.collect())
+    assert sorted((str(r.doc_id), r.ids) for r in spark.read.parquet(path).collect()) == want
+
+
 def test_rows_can_take_another_order(spark, odd_docs, tmp_path):
     path = str(tmp_path / "tokens")
     write_token_files(odd_docs, path, TOKENIZER, order=-F.col("doc_id"))

@@ -21,33 +21,40 @@ from gatewise.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def _kept(docs: DataFrame, verdict: str, value, keep) -> DataFrame:
-    """Filter by a computed value without leaving it, or touching a column of its name, in the result."""
-    name = unused_name(docs, verdict)
-    return docs.withColumn(name, value).filter(keep(F.col(name))).drop(name)
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without letters and unclear ones go."""
-    model = language.learn_languages(docs)
-    return _kept(docs, "language", language.language_of(docs, model),
-                 lambda found: (found["lang"] != language.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    """Keep documents whose language can be told; null texts, those without letters and unclear ones go."""
+    name = unused_name(docs, "language")
+    found = docs.withColumn(name, language.language_of(docs, language.learn_languages(docs)))
+    clear = (F.col(name)["lang"] != language.UNDETERMINED) & (F.col(name)["score"] >= LEAST_LANGUAGE_SCORE)
+    return found.filter(clear).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
+    """Keep the first document of each near-duplicate group.
+
+    Repeated rows are copies of each other. Null, empty and blank texts have no
+    shingles and form one group.
+    """
     return simhash.keep_one_per_group(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that repeat too much of the benchmark."""
-    matches = contamination.benchmark_matches(docs, read_table(spark, base, "benchmark"))
-    return _kept(docs, "matches", matches, lambda found: ~contamination.is_contaminated(
-        found["n_words"], contamination.covered_words(found["matches"])))
+    """Drop documents that repeat too much of the benchmark.
+
+    Null and empty texts repeat nothing and stay, repeated rows share their
+    fate, and an empty table stays empty.
+    """
+    name = unused_name(docs, "matches")
+    found = contamination.with_benchmark_matches(docs, read_table(spark, base, "benchmark"), name)
+    hit = contamination.covered_words(F.col(name)["matches"])
+    return found.filter(~contamination.is_contaminated(F.col(name)["n_words"], hit)).drop(name)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat, leave out and order documents as the training mix reads them."""
+    """Repeat, leave out and order documents as the training mix reads them.
+
+    Documents without words are read once, and repeated rows take a place each.
+    """
     return mixing.training_order(docs)
 
 
@@ -63,7 +70,10 @@ def _row_order(docs: DataFrame) -> Column:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Write token files of the mix, in its order, and return their index."""
+    """Write token files of the mix, in its order, and return their index.
+
+    Null and empty texts hold only the end id. No documents give an empty index.
+    """
     path = new_folder(spark, "token-ids")
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
                                   order=_row_order(docs))

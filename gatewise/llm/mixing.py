@@ -15,7 +15,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SLOPES = (-0.5, 0.0, 0.5)
 MAX_PASSES = 3
 WORD = r"[^\x20\x09-\x0D]+"
-_BUCKET_BITS = 10
+ROWS_PER_SLICE = 5_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -62,8 +62,9 @@ def _planned(docs: DataFrame, keep: Sequence[str], id_col: str, source_col: str,
         rows = stored(rows, "sizes")
     plan = source_targets(rows.select("key.source", "size"), weights, slopes, max_passes) \
         .select(F.struct("source").alias("key"), "source_size", "target", "slope")
-    # Hash buckets cut every source, however large, into pieces that are ordered apart.
-    rows = rows.withColumn("bucket", F.shiftrightunsigned("order", 64 - _BUCKET_BITS))
+    # Hash buckets cut every source into pieces that are ordered apart, the more the more rows there are.
+    bits = max(1, (rows.count() // ROWS_PER_SLICE).bit_length())
+    rows = rows.withColumn("bucket", F.shiftrightunsigned("order", 64 - bits))
     placed = running_totals(rows, ["key"], "bucket", ["order", "id"], ["size"]).join(plan, "key")
     start, words, slope = F.col("cum_size") - F.col("size"), F.round("target").cast("long"), F.col("slope")
     reads = []
@@ -98,7 +99,7 @@ def curriculum_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "s
     taken = F.aggregate("reads", F.lit(0).cast("long"), lambda total, read: total + read["words"])
     return _planned(docs, [id_col], id_col, source_col, text_col, weights, slopes, max_passes) \
         .select("kept.*", "size", "source_size", "target", taken.alias("taken"), "reads") \
-        .orderBy(F.asc_nulls_last(F.get("reads", F.lit(0))["position"]))
+        .orderBy(F.asc_nulls_last(F.get("reads", F.lit(0))["position"]), F.xxhash64(id_col))  # the hash spreads unread rows
 
 
 def training_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",

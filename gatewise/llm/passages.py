@@ -22,13 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewise.llm.words import Words, run_hashes, run_starts, sliding, words_of
+from gatewise.llm.words import Words, mix, run_hashes, run_starts, sliding, words_of
 from gatewise.session import stored
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 SKETCH_ROWS = 2
-SKETCH_BITS = 27  # counters in a row, as a power of two; the driver and each task hold 32 MB of flags
+# Counters in a row, as a power of two. They follow the size of the corpus; at most, the driver and each task hold 128 MB of flags.
+LEAST_SKETCH_BITS, MOST_SKETCH_BITS = 22, 29
+_BYTES_PER_COUNTER = 4  # of text; about one signature for 20 counters
 _SEGMENT_BITS = 21  # counters that are merged together
 _SIGNATURES_PER_SHARD = 150_000
 _NO_RUN = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -58,8 +60,9 @@ def _signature_places(words: Words, window: int) -> np.ndarray:
     return runs[(largest == runs) & run_starts(words, anchor)]
 
 
-def _slots(signatures: np.ndarray, row: int) -> np.ndarray:
-    return (signatures >> np.uint64((64 - SKETCH_BITS) * row)) & np.uint64((1 << SKETCH_BITS) - 1)
+def _slots(signatures: np.ndarray, row: int, bits: int) -> np.ndarray:
+    # Signatures are minima, so they crowd near zero until they are mixed again.
+    return (mix(signatures) >> np.uint64((64 - bits) * row)) & np.uint64((1 << bits) - 1)
 
 
 class RepeatSketch:
@@ -71,7 +74,7 @@ class RepeatSketch:
     def may_repeat(self, signatures: np.ndarray) -> np.ndarray:
         out = np.ones(len(signatures), dtype=bool)
         for row, flags in enumerate(self.flags):
-            slots = _slots(signatures, row)
+            slots = _slots(signatures, row, len(flags).bit_length() + 2)
             out &= (flags[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         return out
 
@@ -82,17 +85,20 @@ def sketch_repeats(texts: DataFrame, window: int) -> tuple[RepeatSketch, int]:
     Each task sends the counters it has raised, cut into segments; segments are
     merged where they meet, and only a flag per counter reaches the driver.
     """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // _BYTES_PER_COUNTER).bit_length(), LEAST_SKETCH_BITS), MOST_SKETCH_BITS)
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [_signature_places(w, window) for b in batches for w in words_of(b["text"])]
         seen = np.concatenate([np.zeros(0, np.uint64), *seen])
         for row in range(SKETCH_ROWS):
-            slots, counts = np.unique(_slots(seen, row).astype(np.uint32), return_counts=True)
+            slots, counts = np.unique(_slots(seen, row, bits).astype(np.uint32), return_counts=True)
             if len(slots):
                 segment, first = np.unique(slots >> _SEGMENT_BITS, return_index=True)
                 parts = np.split(slots, first[1:]), np.split(np.minimum(counts, 2).astype(np.uint8), first[1:])
                 total = np.add.reduceat(counts, first) if row == 0 else np.zeros(len(first), np.int64)
                 yield pa.record_batch({
-                    "segment": pa.array(segment.astype(np.int32) + (row << (SKETCH_BITS - _SEGMENT_BITS)), pa.int32()),
+                    "segment": pa.array(segment.astype(np.int32) + (row << (bits - _SEGMENT_BITS)), pa.int32()),
                     "slots": pa.array([p.tobytes() for p in parts[0]], pa.binary()),
                     "counts": pa.array([p.tobytes() for p in parts[1]], pa.binary()), "total": total})
 
@@ -109,7 +115,7 @@ def sketch_repeats(texts: DataFrame, window: int) -> tuple[RepeatSketch, int]:
             yield pa.record_batch({"segment": pa.array([segment], pa.int32()), "total": [totals[segment]],
                                    "flags": pa.array([np.packbits(mine > 1, bitorder="little").tobytes()], pa.binary())})
 
-    segments = SKETCH_ROWS << (SKETCH_BITS - _SEGMENT_BITS)
+    segments = SKETCH_ROWS << (bits - _SEGMENT_BITS)
     merged = texts.select("text").mapInArrow(partial, "segment int, slots binary, counts binary, total long") \
         .repartition(segments, "segment").mapInArrow(merge, "segment int, total long, flags binary").toArrow()
     size = 1 << (_SEGMENT_BITS - 3)

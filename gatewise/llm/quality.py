@@ -163,12 +163,16 @@ def fit_classifier(x: np.ndarray, y: np.ndarray, hidden: int = 32, steps: int =
     return model
 
 
-def learn_quality(labelled: DataFrame, vector_col: str = "vector", label_col: str = "quality",
+def learn_quality(labelled: DataFrame, vector_col: str = "vector", label_col: str = "quality", id_col: str = "doc_id",
                   most_rows: int = 20_000) -> Classifier:
-    """Fit the classifier on about ``most_rows`` rows, chosen by a hash of the vector so that reruns agree."""
-    rows = labelled.select(F.col(vector_col).alias("x"), F.col(label_col).cast("double").alias("y")).dropna()
+    """Fit the classifier on about ``most_rows`` rows, chosen so that reruns agree.
+
+    The choice goes by a hash of id and vector, so copies of a text are chosen one by one. The id has no other use.
+    """
+    rows = labelled.select(F.col(vector_col).alias("x"), F.col(label_col).cast("double").alias("y"),
+                           F.xxhash64(id_col, vector_col).alias("hash")).dropna(subset=["x", "y"])
     share = most_rows / max(rows.count(), 1)
-    sample = rows.filter(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) / (1 << 30) < share).orderBy("x", "y").toArrow()
+    sample = rows.filter(F.pmod("hash", F.lit(1 << 30)) / (1 << 30) < share).orderBy("hash", "x", "y").toArrow()
     x = np.array(sample["x"].to_pylist(), dtype=np.float64).reshape(-1, DIMENSIONS + 1)
     return fit_classifier(x, sample["y"].to_numpy())
 

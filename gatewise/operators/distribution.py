@@ -70,35 +70,50 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataF
     return long.groupBy("a", "b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("n"))
 
 
+_BINS_PER_BANDWIDTH, _TERMS = 16, 12
+
+
 def kernel_density(df: DataFrame, columns: Sequence[str], grid: int = 200) -> DataFrame:
     """(column, point, x, density): Gaussian kernel density with Scott's bandwidth s n^(-1/5).
 
-    The grid runs from min - 3h to max + 3h. Each task adds up the kernels of
-    its own rows, so only one sum per task, column and grid point is shuffled.
-    Columns with fewer than two values, or only equal ones, give no rows.
+    The grid runs from min - 3h to max + 3h. Values are first summed up in bins of
+    h / 16 as powers of their distance from the bin's centre. A Hermite series turns
+    these sums into the kernels of all values of a bin at once, so the cost at the
+    grid points doesn't grow with the rows. The densities differ from the sum
+    over single values by rounding only. Columns with fewer than two values, or
+    only equal ones, give no rows.
     """
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
     stats = values.agg(*[F.struct(F.count(c).alias("n"), F.stddev_samp(c).alias("s"), F.min(c).alias("lo"),
                                   F.max(c).alias("hi")).alias(c) for c in columns]).first()
-    fitted = {}
+    fitted, cells = {}, []
     for c in columns:
         n, s, lo, hi = stats[c]
         if n >= 2 and s > 0:
             h = s * n ** -0.2
-            fitted[c] = (n, h, np.linspace(lo - 3 * h, hi + 3 * h, grid))
+            fitted[c] = (n, h, lo, np.linspace(lo - 3 * h, hi + 3 * h, grid))
+            place = (F.col(c) - lo) / h * _BINS_PER_BANDWIDTH
+            cells.append(F.struct(F.lit(c).alias("column"), F.floor(place).alias("bin"),
+                                  ((place - F.floor(place) - 0.5) / _BINS_PER_BANDWIDTH).alias("t")))
+    result = "column string, point int, x double, density double"
+    if not fitted:
+        return df.sparkSession.createDataFrame([], result)
+    sums = [F.sum(F.pow("t", F.lit(k)) / math.factorial(k)).alias(f"m{k}") for k in range(_TERMS)]
+    bins = values.select(F.inline(F.array(*cells))).filter(F.col("bin").isNotNull()).groupBy("column", "bin").agg(*sums)
 
     def kernel_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {c: np.zeros(grid) for c in fitted}
         for batch in batches:
-            for c, (_, h, x) in fitted.items():
-                z = (x[:, None] - batch[c].dropna().to_numpy()) / h
-                sums[c] += np.exp(-0.5 * z * z).sum(axis=1)
-        for c, (n, h, x) in fitted.items():
-            yield pd.DataFrame({"column": c, "point": np.arange(grid), "x": x,
-                                "density": sums[c] / (n * h * math.sqrt(2 * math.pi))})
-
-    parts = values.mapInPandas(kernel_sums, "column string, point int, x double, density double")
-    return parts.groupBy("column", "point", "x").agg(F.sum("density").alias("density"))
+            for c, part in batch.groupby("column"):
+                n, h, lo, x = fitted[c]
+                u = (x[:, None] - lo) / h - (part["bin"].to_numpy() + 0.5) / _BINS_PER_BANDWIDTH
+                before, now, total = np.zeros_like(u), np.exp(-0.5 * u * u), np.zeros(grid)
+                for k in range(_TERMS):  # Hermite polynomials times the kernel
+                    total += now @ part[f"m{k}"].to_numpy()
+                    before, now = now, u * now - k * before
+                yield pd.DataFrame({"column": c, "point": np.arange(grid), "x": x,
+                                    "density": total / (n * h * math.sqrt(2 * math.pi))})
+
+    return bins.mapInPandas(kernel_sums, result).groupBy("column", "point", "x").agg(F.sum("density").alias("density"))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

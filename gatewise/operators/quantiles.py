@@ -42,7 +42,9 @@ class _Interval(NamedTuple):
 
 
 def value_ranges(df: DataFrame, values: Mapping[str, Column]) -> dict[str, Range]:
-    """Count, minimum and maximum of each double column in one aggregation."""
+    """Count, minimum and maximum of each column in one aggregation."""
+    if not values:
+        return {}
     row = df.agg(*[f(v).alias(f"{i} {f.__name__}") for i, v in enumerate(values.values())
                    for f in (F.count, F.min, F.max)]).first()
     return {name: Range(row[f"{i} count"], row[f"{i} min"], row[f"{i} max"]) for i, name in enumerate(values)}

@@ -78,3 +78,15 @@ def test_empty_profile_raises(spark):
         P.profile(df)
     with pytest.raises(P.EmptyInputError):
         P.table_overview(df)
+
+
+def test_kernel_density_equals_the_sum_over_single_values(spark):
+    import numpy as np
+    rng = np.random.default_rng(8)
+    values = np.r_[rng.standard_normal(2000), rng.standard_t(2, 500) * 3, [40.0, -60.0]]
+    got = D.kernel_density(spark.createDataFrame([(float(v), 1.0) for v in values], "v double, same double"), ["v", "same"]).collect()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    assert len(got) == 200
+    for r in got:
+        want = np.exp(-0.5 * ((r.x - values) / h) ** 2).sum() / (len(values) * h * np.sqrt(2 * np.pi))
+        assert np.isclose(r.density, want, rtol=1e-9, atol=1e-100)

@@ -96,8 +96,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     shares = labelled.sparkSession.createDataFrame(
         [(lang, i, texts_per_language / sizes[lang]) for i, lang in enumerate(languages)], "lang string, code long, share double")
     unit = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    # One row for each language; adaptive execution broadcasts it.
-    sample = labelled.join(shares, "lang").filter(unit < F.col("share")).select("code", "text")
+    # One small row for each language, as the model on the driver has; texts are not shuffled.
+    sample = labelled.join(F.broadcast(shares), "lang").filter(unit < F.col("share")).select("code", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

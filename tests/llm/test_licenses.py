@@ -102,3 +102,18 @@ def test_odd_rows_and_empty_tables(crowded, no_docs):
     assert no_docs.select(license_notices(no_docs)).count() == 0
     with pytest.raises(ValueError):
         templates_of([("X", "too short")])
+
+
+def test_short_notices_give_their_own_license(spark):
+    """Made-up sentences around usual notices: each names one license and no neighbour."""
+    notices = {"licensed under the MIT License": "MIT", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY 3.0": "CC-BY-3.0",
+               "licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+               "licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+               "Distributed under the Boost Software License, Version 1.0": "BSL-1.0",
+               "you can redistribute it under the terms of the GNU General Public License as published by the Free Software "
+               "Foundation; version 2 of the License": "GPL-2.0"}
+    docs = spark.createDataFrame([(f"Some words stand here before it. {notice}. Other words follow after the end.",)
+                                  for notice in notices], "text string")
+    found = {r.text: {n.license for n in r.n} for r in docs.select("text", license_notices(docs).alias("n")).collect()}
+    assert {notice: found[text] for notice in notices for text in found if f" {notice}. " in text} \
+        == {notice: {name} for notice, name in notices.items()}

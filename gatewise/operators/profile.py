@@ -198,14 +198,14 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     their digits and the squares do not cancel.
     """
     values = {name: _comparable(df, name) for name in columns}
-    ranges = value_ranges(df, values)
+    ranges = value_ranges(df, values, probs)
     quantiles = exact_quantiles(df, values, probs, ranges)
     some = [name for name in columns if ranges[name].count]
     shifted = [values[name] - F.lit(ranges[name].low) for name in some]
     sums = df.agg(*[F.sum(x) for x in shifted], *[F.sum(x * x) for x in shifted]).first() if some else ()
     rows = []
     for name in columns:
-        n, low, high = ranges[name]
+        n, low, high, _ = ranges[name]
         mean = std = None
         if n:
             first, second = sums[some.index(name)], sums[some.index(name) + len(some)]

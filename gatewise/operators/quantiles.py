@@ -1,11 +1,12 @@
 """Exact quantiles of many columns without sorting or shuffling their values.
 
-The first pass over the rows counts the values of every column in slices of a
-logarithmic scale, each later one in ``BUCKETS`` equal slices of what is left; only
-the slice that holds a wanted rank is looked at again. Tasks add up their own
-rows first, so a pass shuffles a few thousand counts however many rows there
-are. A slice of a single value ends the search, after about four passes for a
-billion rows.
+The first pass over the rows takes the range and a quantile sketch of every
+column. The sketch encloses each wanted rank between two values that few rows lie
+between. Each later pass counts the values around the ranks in slices: one slice
+for each value where few are left, equal ones otherwise. Tasks add up their own
+rows first, so a pass shuffles a few thousand counts however many rows there are.
+Two passes do for a million rows and about four for a billion. A poor sketch costs
+passes and never changes a result.
 """
 
 from __future__ import annotations
@@ -17,49 +18,42 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewise.functions.ordering import value_bucket
-
-BUCKETS = 1024
-_SCALE_BITS = 5  # slices for each doubling of a value in the first pass, as a power of two
-_INFINITE = float("inf")
+SLICES = 1024
+LISTED = 1024  # stretches of at most about this many rows are counted value by value
+SKETCH_ACCURACY = 10_000
 
 
 class Range(NamedTuple):
-    """Number of present values of a column, and the least and largest of them."""
+    """Number of present values of a column, the least and largest of them, and (share of rows, value) marks of a sketch."""
 
     count: int
     low: float | None
     high: float | None
+    marks: tuple[tuple[float, float], ...] = ()
 
 
-class _Interval(NamedTuple):
-    """Values from ``low`` to ``high``; ``before`` values are smaller."""
+class _Stretch(NamedTuple):
+    """The values of a column from ``low`` to ``high``, without the two ends if ``open``."""
 
+    column: int
     low: float
     high: float
-    before: int
-    first: bool = False
+    open: bool
+    listed: bool
 
 
-def value_ranges(df: DataFrame, values: Mapping[str, Column]) -> dict[str, Range]:
-    """Count, minimum and maximum of each column in one aggregation."""
+def value_ranges(df: DataFrame, values: Mapping[str, Column], probs: Sequence[float] = ()) -> dict[str, Range]:
+    """Count, minimum and maximum of each column in one aggregation, with sketch marks around the quantiles ``probs``."""
     if not values:
         return {}
-    row = df.agg(*[f(v).alias(f"{i} {f.__name__}") for i, v in enumerate(values.values())
-                   for f in (F.count, F.min, F.max)]).first()
-    return {name: Range(row[f"{i} count"], row[f"{i} min"], row[f"{i} max"]) for i, name in enumerate(values)}
-
-
-def _slice(value: Column, interval: _Interval) -> Column:
-    """Number of the slice that a value of the interval falls into; it never falls as the value grows."""
-    low, high = interval.low, interval.high
-    if interval.first:
-        return value_bucket(value, _SCALE_BITS)
-    if math.isinf(low) or math.isinf(high):  # infinite ends have slices of their own
-        return F.when(value == -_INFINITE, 0).when(value == _INFINITE, BUCKETS - 1).when(value < 0, 1).otherwise(2)
-    half = 0.5 if math.isinf(high - low) else 1.0
-    share = (value * half - low * half) / (high * half - low * half)
-    return F.least(F.floor(share * BUCKETS), F.lit(BUCKETS - 1))
+    step = 2 / SKETCH_ACCURACY
+    near = sorted({min(1.0, max(0.0, q + d)) for q in probs for d in (-step, step)})
+    aggregates = [f(v).alias(f"{i} {f.__name__}") for i, v in enumerate(values.values()) for f in (F.count, F.min, F.max)]
+    if near:
+        aggregates += [F.percentile_approx(v, near, SKETCH_ACCURACY).alias(f"{i} marks") for i, v in enumerate(values.values())]
+    row = df.agg(*aggregates).first().asDict()
+    return {name: Range(row[f"{i} count"], row[f"{i} min"], row[f"{i} max"], tuple(zip(near, row.get(f"{i} marks") or ())))
+            for i, name in enumerate(values)}
 
 
 def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probs: Sequence[float],
@@ -67,50 +61,70 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probs: Sequence
     """For each name, the quantiles of its double column at position q (n - 1), interpolated linearly.
 
     Nulls are left out, and NaN isn't expected. A column without values gives
-    nulls. ``ranges`` saves the first pass if they are known.
+    nulls. ``ranges``, taken for the same ``probs``, saves the first pass.
     """
-    ranges = ranges or value_ranges(df, values)
-    ranks = {name: sorted({f(q * (ranges[name].count - 1)) for q in probs for f in (math.floor, math.ceil)})
-             for name in values if ranges[name].count}
-    found: dict[tuple[str, int], float] = {}
-    search = {(name, rank): _Interval(ranges[name].low, ranges[name].high, 0, True) for name in ranks for rank in ranks[name]}
-    while True:
-        found |= {key: interval.low for key, interval in search.items() if interval.low == interval.high}
-        search = {key: interval for key, interval in search.items() if key not in found}
-        if not search:
-            break
-        slots = sorted({(name, interval) for (name, _), interval in search.items()})
-        slices = _count_slices(df, values, slots)
-        for (name, rank), interval in search.items():
-            before = interval.before
-            for n, low, high in slices[slots.index((name, interval))]:
+    ranges = ranges or value_ranges(df, values, probs)
+    names = list(values)
+    wanted = {(i, f(q * (ranges[name].count - 1))) for i, name in enumerate(names) if ranges[name].count
+              for q in probs for f in (math.floor, math.ceil)}
+    found: dict[tuple[int, int], float] = {}
+    stretches = {(i, 0): _between_marks(i, ranges[names[i]]) for i in {i for i, _ in wanted}}
+    while stretches:
+        counts = _count_slices(df, list(values.values()), [s for group in stretches.values() for s in group])
+        closer = {}
+        for column, rank in wanted - found.keys():
+            start = max(before for i, before in stretches if i == column and before <= rank)
+            group, before = stretches[column, start], start
+            for n, low, high in sorted((c for s in group for c in counts.get(s, ())), key=lambda c: c[1]):
                 if rank < before + n:
-                    search[name, rank] = _Interval(low, high, before)
+                    if low == high:
+                        found[column, rank] = low
+                    else:
+                        closer[column, before] = [_Stretch(column, low, high, False, n <= LISTED)]
                     break
                 before += n
+        stretches = closer
     out: dict[str, list[float | None]] = {}
-    for name in values:
-        places = [q * (ranges[name].count - 1) for q in probs] if name in ranks else []
-        pairs = [(found[name, math.floor(p)], found[name, math.ceil(p)], p - math.floor(p)) for p in places]
+    for i, name in enumerate(names):
+        places = [q * (ranges[name].count - 1) for q in probs] if ranges[name].count else []
+        pairs = [(found[i, math.floor(p)], found[i, math.ceil(p)], p - math.floor(p)) for p in places]
         out[name] = [a if a == b else a + (b - a) * part for a, b, part in pairs] or [None] * len(probs)
     return out
 
 
-def _count_slices(df: DataFrame, values: Mapping[str, Column],
-                  slots: Sequence[tuple[str, _Interval]]) -> list[list[tuple[int, float, float]]]:
-    """(count, minimum, maximum) of each filled slice of each slot, in order of value."""
-    cells = []
-    for name in dict.fromkeys(name for name, _ in slots):
-        code = F.lit(None).cast("struct<slot: int, slice: bigint>")
-        for i, (owner, interval) in enumerate(slots):
-            if owner == name:  # the intervals of a column don't overlap
-                place = F.struct(F.lit(i).alias("slot"), _slice(values[name], interval).cast("long").alias("slice"))
-                code = F.when(values[name].between(interval.low, interval.high), place).otherwise(code)
-        cells.append(F.struct(code.alias("code"), values[name].alias("value")))
-    rows = df.select(F.inline(F.array(*cells))).filter("code is not null") \
-        .groupBy("code.slot", "code.slice") \
+def _between_marks(column: int, values: Range) -> list[_Stretch]:
+    """The whole range of a column, cut at the marks; each mark is a stretch of its own."""
+    marks = [(0.0, values.low), *values.marks, (1.0, values.high)]
+    ends = [_Stretch(column, v, v, False, False) for v in sorted({v for _, v in marks})]
+    between = [_Stretch(column, a, b, True, (q - p + 2 / SKETCH_ACCURACY) * values.count <= LISTED)
+               for (p, a), (q, b) in zip(marks, marks[1:]) if a < b]
+    return ends + between
+
+
+def _count_slices(df: DataFrame, values: Sequence[Column],
+                  stretches: Sequence[_Stretch]) -> dict[_Stretch, list[tuple[int, float, float]]]:
+    """(count, minimum, maximum) of each filled slice of each stretch.
+
+    The stretches are joined as a small table, so every pass runs the same compiled plan.
+    """
+    columns = sorted({s.column for s in stretches})
+    rows = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column"), values[i].alias("value")) for i in columns])))
+    # Halves keep the width of the widest stretches finite.
+    table = df.sparkSession.createDataFrame(
+        [(i, *s, 0.5 if math.isinf(s.high - s.low) else 1.0) for i, s in enumerate(stretches)],
+        "stretch int, column int, low double, high double, open boolean, listed boolean, scale double")
+    value, low, high, scale = (F.col(c) for c in ("value", "low", "high", "scale"))
+    inside = F.when(F.col("open"), (value > low) & (value < high)).otherwise((value >= low) & (value <= high))
+    share = (value * scale - low * scale) / (high * scale - low * scale)
+    infinite = F.lit(math.inf)
+    place = (F.when(F.col("listed"), value).when(F.col("open") | (low == high), 0.0)
+             .when((low == -infinite) | (high == infinite),  # infinite ends have slices of their own
+                   F.when(F.abs(value) == infinite, value).otherwise(F.signum(value)))
+             .otherwise(F.least(F.floor(share * SLICES), F.lit(SLICES - 1)).cast("double")))
+    counted = rows.join(F.broadcast(table).withColumnRenamed("column", "_column"), (F.col("column") == F.col("_column")) & inside) \
+        .groupBy("stretch", place.alias("place")) \
         .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect()
-    out: list[list[tuple[int, float, float]]] = [[] for _ in slots]
-    for row in sorted(rows, key=lambda r: r["slice"]):
-        out[row["slot"]].append((row["n"], row["low"], row["high"]))
+    out: dict[_Stretch, list[tuple[int, float, float]]] = {}
+    for row in counted:
+        out.setdefault(stretches[row["stretch"]], []).append((row["n"], row["low"], row["high"]))
     return out

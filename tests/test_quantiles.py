@@ -9,7 +9,9 @@ from gatewise.operators import profile, quantiles
 PROBS = [0.0, 0.25, 0.5, 0.9, 1.0]
 
 
-def test_quantiles_equal_numpy(spark):
+@pytest.mark.parametrize("listed", [0, 100, quantiles.LISTED])
+def test_quantiles_equal_numpy(spark, monkeypatch, listed):
+    monkeypatch.setattr(quantiles, "LISTED", listed)
     rng = np.random.default_rng(4)
     columns = {"normal": rng.standard_normal(3001), "wide": 10.0 ** rng.uniform(-300, 300, 3001) * rng.choice([-1, 1], 3001),
                "ties": rng.integers(0, 3, 3001) * 1.0, "ids": 10.0 ** 12 + np.arange(3001), "same": np.full(3001, 7.5),
@@ -34,15 +36,15 @@ def test_only_counts_are_shuffled(spark, monkeypatch):
     seen = []
     count = quantiles._count_slices
 
-    def watched(df, values, slots):
-        out = count(df, values, slots)
-        seen.append(sum(map(len, out)))
+    def watched(df, values, stretches):
+        out = count(df, values, stretches)
+        seen.append(sum(map(len, out.values())))
         return out
 
     monkeypatch.setattr(quantiles, "_count_slices", watched)
     rows = spark.range(200_000).select(F.rand(1).alias("x"))
     quantiles.exact_quantiles(rows, {"x": F.col("x")}, [0.25, 0.5, 0.75])
-    assert max(seen) <= 3 * quantiles.BUCKETS and len(seen) <= 4
+    assert max(seen) <= 3 * quantiles.SLICES and len(seen) <= 2
 
 
 @pytest.mark.parametrize("low", [-5, 0, 10 ** 12, -(1 << 63), (1 << 63) - 1001])

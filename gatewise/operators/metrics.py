@@ -7,6 +7,9 @@ Every metric comes from one of three small reductions of the scored rows:
   bucketed running totals of :mod:`gatewise.functions.ordering`,
 * positive and negative counts per (group, threshold bin) for the sweep.
 
+An evaluation that needs several of them stores the second once
+(:func:`ranked_scores`) and takes ranks, curves and sweep from there.
+
 ``by`` names the grouping columns (a model, a merchant, a day ...), so one job
 evaluates many models or segments at once. Any ratio with a zero denominator
 is 0; curve metrics need both labels in a group and are NULL (or give no rows)
@@ -44,8 +47,12 @@ def confusion_matrix(df: DataFrame, by: Sequence[str], y: str = "y", pred: str =
     Cells run over the labels seen in either column of each group (or the
     fixed ``labels``); empty cells have n = 0 and an empty actual row gives 0%.
     """
+    return matrix_of_counts(confusion_counts(df, by, y, pred), by, labels)
+
+
+def matrix_of_counts(counts: DataFrame, by: Sequence[str], labels: Sequence[int] | None = None) -> DataFrame:
+    """:func:`confusion_matrix` from :func:`confusion_counts`."""
     by = list(by)
-    counts = confusion_counts(df, by, y, pred)
     if labels is None:
         seen = counts.select(*by, F.explode(F.array("actual", "predicted")).alias("label"))
         label_sets = seen.groupBy(*by).agg(F.array_sort(F.collect_set("label")).alias("labels"))
@@ -137,8 +144,13 @@ def binary_counts(df: DataFrame, by: Sequence[str], y: str = "y", pred: str = "p
 
 def classification_report(df: DataFrame, by: Sequence[str], y: str = "y", pred: str = "pred") -> DataFrame:
     """Rows per class (named by decimal value), then accuracy, macro avg and weighted avg."""
+    return report_of_counts(confusion_counts(df, by, y, pred), by)
+
+
+def report_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`classification_report` from :func:`confusion_counts`."""
     by = list(by)
-    stats = stored(class_stats(confusion_counts(df, by, y, pred), by), "class-stats")
+    stats = stored(class_stats(counts, by), "class-stats")
     per_class = stats.select(*by, F.col("cls").cast("string").alias("row"), "precision", "recall", "f1",
                              F.col("support").cast("long").alias("support"))
     avg = averaged_from_stats(stats, by)
@@ -174,8 +186,23 @@ def _class_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
                                    F.count(F.lit(1)).alias("D"))
 
 
+def ranked_scores(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
+    """Label counts of every distinct score with their running totals from high to low.
+
+    (by..., score, pos, neg, _sb, cum_pos, cum_neg, cum__one); the ``*_of_ranked``
+    functions read it, so store it to use several of them.
+    """
+    counts = stored(score_counts(df, by, y, score), "score-counts").withColumn("_one", F.lit(1).cast("long"))
+    return _descending_totals(counts, list(by), ["_one"]).drop("_one")
+
+
 def ranking_summary(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
-    """(by..., n_pos, n_neg, roc_auc, average_precision) from one ranking of distinct scores.
+    """(by..., n_pos, n_neg, roc_auc, average_precision) from one ranking of distinct scores."""
+    return summary_of_ranked(_descending_totals(stored(score_counts(df, by, y, score), "score-counts"), list(by)), by)
+
+
+def summary_of_ranked(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(by..., n_pos, n_neg, roc_auc, average_precision) of :func:`ranked_scores`.
 
     With cum_pos and cum_neg counting labels scoring at least s:
     AUC = 1 - (sum pos * cum_neg - sum pos * neg / 2) / (P N), since the
@@ -184,7 +211,6 @@ def ranking_summary(df: DataFrame, by: Sequence[str], y: str = "y", score: str =
     labels occur.
     """
     by = list(by)
-    ranked = _descending_totals(stored(score_counts(df, by, y, score), "score-counts"), by)
     sums = ranked.groupBy(*by).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * F.col("cum_neg")).alias("_s1"),
@@ -263,10 +289,14 @@ def roc_curve(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "scor
     of both the false and the true positive counts around it are 0, i.e. when
     its own counts equal those of the next score.
     """
+    return roc_curve_of_ranked(stored(ranked_scores(df, by, y, score), "ranked-scores"), by)
+
+
+def roc_curve_of_ranked(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The points of :func:`roc_curve` from :func:`ranked_scores`."""
     by = list(by)
-    counts = stored(score_counts(df, by, y, score), "score-counts")
-    totals = _class_totals(counts, by).filter((F.col("P") > 0) & (F.col("N") > 0))
-    ranked = _with_next_counts(_descending_totals(counts, by), by)
+    totals = _class_totals(ranked, by).filter((F.col("P") > 0) & (F.col("N") > 0))
+    ranked = _with_next_counts(ranked, by)
     highest = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     keep = (highest | F.col("_next").isNull() | (F.col("_next.pos") != F.col("pos")) | (F.col("_next.neg") != F.col("neg")))
     kept = ranked.withColumn("_keep", keep.cast("long"))
@@ -286,10 +316,13 @@ def pr_curve(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "score
     One point per distinct score, numbered from the lowest score, then an end
     point with no threshold, precision 1 and recall 0.
     """
+    return pr_curve_of_ranked(stored(ranked_scores(df, by, y, score), "ranked-scores"), by)
+
+
+def pr_curve_of_ranked(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The points of :func:`pr_curve` from :func:`ranked_scores`."""
     by = list(by)
-    counts = stored(score_counts(df, by, y, score), "score-counts").withColumn("_one", F.lit(1).cast("long"))
-    totals = _class_totals(counts, by).filter((F.col("P") > 0) & (F.col("N") > 0))
-    ranked = _descending_totals(counts, by, ["_one"])
+    totals = _class_totals(ranked, by).filter((F.col("P") > 0) & (F.col("N") > 0))
     points = ranked.join(totals, by, "inner").select(
         *by, (F.col("D") - F.col("cum__one")).cast("int").alias("point"), F.col("score").alias("threshold"),
         (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("precision"),
@@ -348,10 +381,16 @@ def threshold_sweep(df: DataFrame, by: Sequence[str], y: str = "y", score: str =
     support; precision and recall are those of label 1. Groups with one label
     give no rows.
     """
+    labels = df.select(*by, F.col(score).alias("score"), (F.col(y) == 1).cast("long").alias("pos"), (F.col(y) == 0).cast("long").alias("neg"))
+    return sweep_of_counts(labels, by)
+
+
+def sweep_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`threshold_sweep` of a table with counts of both labels (by..., score, pos, neg)."""
     by = list(by)
-    binned = (df.filter(F.col(score).isNotNull())
-              .groupBy(*by, threshold_bin(score).alias("_j"))
-              .agg(F.count_if(F.col(y) == 1).alias("pos"), F.count_if(F.col(y) == 0).alias("neg")))
+    binned = (counts.filter(F.col("score").isNotNull())
+              .groupBy(*by, threshold_bin("score").alias("_j"))
+              .agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("pos"), F.coalesce(F.sum("neg"), F.lit(0)).alias("neg")))
     totals = binned.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")) \
         .filter((F.col("P") > 0) & (F.col("N") > 0))
     grid = totals.select(*by, "P", "N", F.explode(F.sequence(F.lit(0), F.lit(SWEEP_STEPS - 1))).alias("k"))

@@ -42,18 +42,25 @@ class _Stretch(NamedTuple):
     listed: bool
 
 
+def _cells(df: DataFrame, values: Mapping[int, Column]) -> DataFrame:
+    """(column, value) of every row; the plans over it stay small however many columns there are."""
+    return df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column"), v.alias("value")) for i, v in values.items()])))
+
+
 def value_ranges(df: DataFrame, values: Mapping[str, Column], probs: Sequence[float] = ()) -> dict[str, Range]:
-    """Count, minimum and maximum of each column in one aggregation, with sketch marks around the quantiles ``probs``."""
+    """Count, minimum and maximum of each column in one aggregation, with sketch marks around the quantiles ``probs``.
+
+    All columns are of one type.
+    """
     if not values:
         return {}
     step = 2 / SKETCH_ACCURACY
     near = sorted({min(1.0, max(0.0, q + d)) for q in probs for d in (-step, step)})
-    aggregates = [f(v).alias(f"{i} {f.__name__}") for i, v in enumerate(values.values()) for f in (F.count, F.min, F.max)]
-    if near:
-        aggregates += [F.percentile_approx(v, near, SKETCH_ACCURACY).alias(f"{i} marks") for i, v in enumerate(values.values())]
-    row = df.agg(*aggregates).first().asDict()
-    return {name: Range(row[f"{i} count"], row[f"{i} min"], row[f"{i} max"], tuple(zip(near, row.get(f"{i} marks") or ())))
-            for i, name in enumerate(values)}
+    marks = F.percentile_approx("value", near, SKETCH_ACCURACY) if near else F.lit(None)
+    rows = _cells(df, dict(enumerate(values.values()))).groupBy("column") \
+        .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), marks.alias("marks")).collect()
+    found = {r["column"]: Range(r["n"], r["low"], r["high"], tuple(zip(near, r["marks"] or ()))) for r in rows}
+    return {name: found.get(i, Range(0, None, None)) for i, name in enumerate(values)}
 
 
 def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probs: Sequence[float],
@@ -107,8 +114,7 @@ def _count_slices(df: DataFrame, values: Sequence[Column],
 
     The stretches are joined as a small table, so every pass runs the same compiled plan.
     """
-    columns = sorted({s.column for s in stretches})
-    rows = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column"), values[i].alias("value")) for i in columns])))
+    rows = _cells(df, {i: values[i] for i in sorted({s.column for s in stretches})})
     # Halves keep the width of the widest stretches finite.
     table = df.sparkSession.createDataFrame(
         [(i, *s, 0.5 if math.isinf(s.high - s.low) else 1.0) for i, s in enumerate(stretches)],

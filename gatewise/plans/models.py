@@ -9,7 +9,7 @@ from gatewise import LABEL
 from gatewise.operators import metrics as M
 from gatewise.operators import network as N
 from gatewise.operators import prepare as R
-from gatewise.plans.monitoring import evaluation_record
+from gatewise.plans.monitoring import evaluation_counts, record_of_counts
 from gatewise.session import new_folder, stored
 from gatewise.sources.bundles import load_bundles
 from gatewise.sources.registry import newest_model, shared_registry
@@ -153,7 +153,8 @@ def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id:
 
     Tables: evaluation record, threshold sweep, predictions, confusion matrix,
     classification report, ROC and PR curves, each per model on the detected
-    positive column. Rows without a score are only counted.
+    positive column. Rows without a score are only counted. The scored rows are read
+    once for the counts behind all tables and once for the predictions.
     """
     scored = stored(_scored_labelled(spark, base_dir).select(
         "model_id", F.col("id").alias("txn_id"), F.col(LABEL).alias("y"), F.col("y_pred").alias("pred"),
@@ -161,21 +162,22 @@ def evaluate_and_write(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     by = ["model_id"]
     skipped = scored.groupBy(*by).agg(F.count_if(F.col("p1").isNull()).alias("n_skipped"))
     scored = scored.filter(F.col("p1").isNotNull())
-    record = evaluation_record(scored, by)
+    confusion, ranked = evaluation_counts(scored, by)
+    record = record_of_counts(confusion, ranked, by)
     record = stored(record.join(skipped, by, "right").select(
         *by, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "n_skipped",
         *[c for c in record.columns if c not in ("model_id", "n")]), "evaluation")
     with_pos = scored.join(record.select(*by, "pos_index"), by).withColumn(
         "prob_pos", F.when(F.col("pos_index") == 0, F.col("p0")).otherwise(F.col("p1")))
-    sweep = M.threshold_sweep(with_pos, by, score="prob_pos")
+    positive = ranked.join(record.select(*by, F.col("pos_index").alias("_col")), [*by, "_col"]).drop("_col")
     best = record.select(*by, F.col("best_threshold").alias("_t"))
     predictions = with_pos.join(best, by, "left").select(
         "model_id", "txn_id", F.col("y").alias("y_true"), F.col("pred").alias("y_pred"), "prob_pos",
         F.when(F.col("_t").isNotNull(), (F.col("prob_pos") >= F.col("_t")).cast("int")).alias("y_pred_at_best"))
     return write_outputs({
-        "evaluation": record, "threshold_sweep": sweep, "predictions": predictions,
-        "confusion_matrix": M.confusion_matrix(scored, by), "classification_report": M.classification_report(scored, by),
-        "roc_curve": M.roc_curve(with_pos, by, score="prob_pos"), "pr_curve": M.pr_curve(with_pos, by, score="prob_pos"),
+        "evaluation": record, "threshold_sweep": M.sweep_of_counts(positive, by), "predictions": predictions,
+        "confusion_matrix": M.matrix_of_counts(confusion, by), "classification_report": M.report_of_counts(confusion, by),
+        "roc_curve": M.roc_curve_of_ranked(positive, by), "pr_curve": M.pr_curve_of_ranked(positive, by),
     }, out_dir, run_id)
 
 

@@ -90,18 +90,27 @@ def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.approx_roc_auc(load_scored(spark, base_dir), MODEL, score="p1")
 
 
-def evaluation_record(scored: DataFrame, by: list[str]) -> DataFrame:
-    """The evaluation record of each group: argmax metrics, detected positive
-    column, AUC and AP of that column and the best sweep threshold.
+def evaluation_counts(scored: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Confusion counts, and the ranked label counts of both probability columns (``_col`` 0 and 1), each stored.
 
-    Both probability columns are ranked in one pass and swept in one pass;
-    the detected column's results are then picked per group.
+    Every evaluation table of ``scored`` but its row-wise predictions comes from these two.
     """
+    return (stored(M.confusion_counts(scored, by), "confusion-counts"),
+            stored(M.ranked_scores(M.probability_columns(scored, by), [*by, "_col"]), "ranked-scores"))
+
+
+def evaluation_record(scored: DataFrame, by: list[str]) -> DataFrame:
+    """The evaluation record of each group: argmax metrics, detected positive
+    column, AUC and AP of that column and the best sweep threshold."""
     scored = stored(scored.select(*by, "y", "pred", "p0", "p1"), "scored")
-    avg = M.averaged_from_stats(M.class_stats(M.confusion_counts(scored, by), by), by)
-    long = M.probability_columns(scored, by)
-    picked = stored(M.pick_positive(M.ranking_summary(long, [*by, "_col"], "y", "score"), by), "ranking")
-    sweep = M.threshold_sweep(long, [*by, "_col"], score="score") \
+    return record_of_counts(*evaluation_counts(scored, by), by)
+
+
+def record_of_counts(confusion: DataFrame, ranked: DataFrame, by: list[str]) -> DataFrame:
+    """The evaluation record from :func:`evaluation_counts`."""
+    avg = M.averaged_from_stats(M.class_stats(confusion, by), by)
+    picked = stored(M.pick_positive(M.summary_of_ranked(ranked, [*by, "_col"]), by), "ranking")
+    sweep = M.sweep_of_counts(ranked, [*by, "_col"]) \
         .join(picked.select(*by, F.col("pos_index").alias("_col")), [*by, "_col"], "inner")
     best = _rename_best(M.best_threshold(sweep, by), by)
     roc = F.when(F.col("pos_index") == 0, F.col("auc_col0")).otherwise(F.col("auc_col1"))

@@ -238,6 +238,18 @@ def backtest_thresholds(spark: SparkSession, base_dir: str, choose_before: float
     return counts.select(*by, (F.col("P") + F.col("N")).alias("n"), *M.threshold_quality())
 
 
+def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean fraud probability against the observed fraud share in ten equal bands of scores, per model.
+
+    In a well calibrated model the two are close. Empty bands give no row.
+    """
+    scored = stored(load_scored(spark, base_dir).select(*MODEL, "y", "p0", "p1"), "scored")
+    ranked = _positive_score(scored, M.positive_column(scored, MODEL).select(*MODEL, "pos_index"))
+    band = F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int")
+    return ranked.groupBy(*MODEL, band.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg(F.col("y").cast("double")).alias("fraud_rate"))
+
+
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every pair of models on the labelled transactions both scored: agreement, accuracy and ROC-AUC of each."""
     scored = stored(load_scored(spark, base_dir).select(*MODEL, "txn_id", "y", "pred", "p0", "p1"), "scored")
